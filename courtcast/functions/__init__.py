@@ -12,6 +12,7 @@ from courtcast.functions.columns import (
     round_label,
     seed_number,
     standin_win_probability,
+    teams_left,
 )
 
 __all__ = [
@@ -26,4 +27,5 @@ __all__ = [
     "round_label",
     "seed_number",
     "standin_win_probability",
+    "teams_left",
 ]

@@ -36,6 +36,11 @@ def round_label(teams_left: Column) -> Column:
     )
 
 
+def teams_left(size: Column, rnd: Column) -> Column:
+    """Teams still in after round ``rnd`` of a bracket of ``size`` (size / 2^rnd)."""
+    return (size.cast("double") / F.pow(F.lit(2.0), rnd.cast("double"))).cast("long")
+
+
 def percent_text(p: Column) -> Column:
     """Probability as a percentage with one decimal, rounded half up: 0.624 -> '62.4%'."""
     return F.format_string("%.1f%%", F.round(p * 100.0, 1))

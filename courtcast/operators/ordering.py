@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtcast.session import shared_dir
+from courtcast.session import materialize
 
 
 def positions(
@@ -29,14 +29,11 @@ def positions(
     rows are checkpointed to the shared folder, so the slice ids survive a
     lost executor and both uses below see the same rows.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
     sort_keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
-    tagged = (
+    tagged = materialize(
         df.orderBy(*sort_keys)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_rowid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     per_slice = tagged.groupBy(*group_cols, "_slice").agg(
         F.min("_rowid").alias("_first"), F.count(F.lit(1)).alias("_n")

@@ -56,3 +56,9 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for a table this run writes."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared folder and cut its lineage (a reliable checkpoint)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
