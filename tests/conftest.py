@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import decimal
 import math
 import os
 import tempfile
@@ -40,7 +41,9 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for name in RELATIONS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=names)
 
 
 def _norm(v):
@@ -52,6 +55,8 @@ def _norm(v):
         return [_norm(x) for x in v]
     if isinstance(v, np.generic):
         return v.item()
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     return v
 
 
