@@ -96,6 +96,8 @@ def fit_forest(
         minInstancesPerNode=min_rows_per_leaf,
         featureSubsetStrategy=str(features_per_split),
         seed=seed,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     return rf.fit(_assembled(train))
 
@@ -149,13 +151,13 @@ def fit_boosted(
     depth: int = 4,
     rate: float = 0.05,
     seed: int = SEED,
-    first_try: int = 100,
+    first_try: int = 50,
 ) -> BoostedFit:
     """Boosted trees for logistic loss, keeping the round count with the lowest
     validation log loss once ``patience`` rounds pass without improvement.
 
     MLlib has no patience rule, so the ensemble is grown in widening attempts
-    (100, 200, 400, then ``max_rounds`` trees) and the rule is applied to the
+    (50, 100, 200, 400, then ``max_rounds`` trees) and the rule is applied to the
     per-round validation loss from ``evaluateEachIteration``. Trees do not
     depend on the total round count, so the final refit with ``best_round``
     trees is the prefix of the longer ensemble.

@@ -18,7 +18,7 @@ from courtcast.operators import seeds as seed_ops
 from courtcast.operators.pairs import validation_flag
 from courtcast.operators.profiles import DIFF_COLUMNS
 from courtcast.plans.bracket import BRACKET, field_pair_differences
-from courtcast.plans.profiles import TARGET_SEASON, build_profiles, write_table
+from courtcast.plans.profiles import TARGET_SEASON, ProfileParts, build_profiles, profile_parts
 from courtcast.plans.sequences import SequenceSet, bracket_tensors, sequence_set, training_tensors
 from courtcast.plans.training import tabular_set
 from courtcast.session import fresh_path, materialize
@@ -38,9 +38,9 @@ class TabularData:
     profiles: DataFrame
 
 
-def tabular_data(tables: Tables) -> TabularData:
+def tabular_data(tables: Tables, parts: ProfileParts | None = None) -> TabularData:
     """The median-filled training table, split by game into training and validation rows."""
-    profiles = build_profiles(tables)
+    profiles = parts.profiles() if parts is not None else build_profiles(tables)
     data = tabular_set(tables, profiles)
     flagged = materialize(data.filled.withColumn("is_val", validation_flag(F.col("game_id"))))
     return TabularData(
@@ -58,8 +58,8 @@ class SequenceData:
     val: DataFrame
 
 
-def sequence_data(tables: Tables) -> SequenceData:
-    seqs = sequence_set(tables)
+def sequence_data(tables: Tables, parts: ProfileParts | None = None) -> SequenceData:
+    seqs = sequence_set(tables, parts)
     flagged = materialize(training_tensors(seqs).withColumn("is_val", validation_flag(F.col("game_id"))))
     return SequenceData(seqs, flagged.where(~F.col("is_val")).drop("is_val"), flagged.where(F.col("is_val")).drop("is_val"))
 
@@ -90,8 +90,9 @@ class TrainedModels:
 
 
 def train_all(tables: Tables) -> TrainedModels:
-    tab = tabular_data(tables)
-    seq = sequence_data(tables)
+    parts = profile_parts(tables).materialized()
+    tab = tabular_data(tables, parts)
+    seq = sequence_data(tables, parts)
     return TrainedModels(
         tabular=tab,
         sequence=seq,

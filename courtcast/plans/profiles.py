@@ -19,7 +19,7 @@ from courtcast.operators import rankings as rank_ops
 from courtcast.operators import results as result_ops
 from courtcast.operators import seeds as seed_ops
 from courtcast.operators.ordering import positions
-from courtcast.session import fresh_path
+from courtcast.session import fresh_path, materialize
 from courtcast.sources import Tables, open_tables
 
 TARGET_SEASON = 2026
@@ -37,6 +37,17 @@ class ProfileParts:
     def profiles(self) -> DataFrame:
         return profile_ops.team_profiles(self.stats, self.strength, self.seeds, self.snapshot)
 
+    def materialized(self) -> ProfileParts:
+        """The same parts written once to the shared folder.
+
+        Each part has one row per team-season, far smaller than the results
+        and rankings it is built from, so jobs that read the parts several
+        times write them once instead of re-aggregating the raw tables.
+        """
+        return ProfileParts(
+            materialize(self.stats), materialize(self.strength), materialize(self.seeds), materialize(self.snapshot)
+        )
+
 
 def profile_parts(tables: Tables) -> ProfileParts:
     consensus = rank_ops.consensus_rank(rank_ops.late_season_rankings(tables.rankings))

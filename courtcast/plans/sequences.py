@@ -43,8 +43,8 @@ class SequenceSet:
     scaler: DataFrame
 
 
-def sequence_set(tables: Tables) -> SequenceSet:
-    parts = profile_parts(tables)
+def sequence_set(tables: Tables, parts: ProfileParts | None = None) -> SequenceSet:
+    parts = parts if parts is not None else profile_parts(tables)
     padded = padded_table(tables)
     dims = seq_ops.sequence_dimensions(padded, parts.strength, parts.seeds, parts.snapshot)
     pairs = seq_ops.sequence_pairs(tables.tourney_games, dims)

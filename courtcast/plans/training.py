@@ -36,7 +36,9 @@ class TabularSet:
 
 def tabular_set(tables: Tables, profiles: DataFrame | None = None) -> TabularSet:
     profiles = profiles if profiles is not None else build_profiles(tables)
-    features = pair_ops.matchup_features(tables.tourney_games, profiles)
+    # The feature table is read by the median fit and by the fill: write it once
+    # instead of rebuilding the profiles from the raw tables for each read.
+    features = materialize(pair_ops.matchup_features(tables.tourney_games, profiles))
     medians = prep.exact_medians(features, DIFF_COLUMNS)
     return TabularSet(features, medians, prep.fill_nulls(features, medians, DIFF_COLUMNS))
 

@@ -20,6 +20,7 @@ def local_session(cores: int = 8, app_name: str = "courtcast", checkpoint_dir: s
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     if checkpoint_dir:
