@@ -121,8 +121,12 @@ def team_profiles(spark: SparkSession, data_dir: str, out_path: str | None = Non
 
 
 def target_season_profiles(spark: SparkSession, data_dir: str, season: int = TARGET_SEASON) -> DataFrame:
-    """Profiles of one season; the season filter reaches every scan below the joins."""
-    return build_profiles(open_tables(spark, data_dir)).where(F.col("season") == season)
+    """Profiles of one season.
+
+    Every profile figure is computed within a season, so the season filter is
+    applied to each relation at its scan, below all joins and windows.
+    """
+    return build_profiles(open_tables(spark, data_dir).for_seasons(season))
 
 
 def adjusted_strength_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,8 +127,13 @@ class Tables:
     spark: SparkSession
     data_dir: str
     fmt: str = "parquet"
+    seasons: tuple[int, ...] | None = None
     _cache: dict[str, DataFrame] = field(default_factory=dict)
 
+    def for_seasons(self, *seasons: int) -> Tables:
+        """The same relations restricted to ``seasons`` at the scan (teams stay whole)."""
+        return Tables(self.spark, self.data_dir, self.fmt, tuple(seasons))
+
     def path(self, relation: str) -> str:
         suffix = ".parquet" if self.fmt == "parquet" else ""
         return f"{self.data_dir.rstrip('/')}/{relation}{suffix}"
@@ -136,7 +141,10 @@ class Tables:
     def __getitem__(self, relation: str) -> DataFrame:
         if relation not in self._cache:
             reader = read_parquet if self.fmt == "parquet" else read_csv
-            self._cache[relation] = reader(self.spark, self.path(relation), relation)
+            df = reader(self.spark, self.path(relation), relation)
+            if self.seasons is not None and "Season" in df.columns:
+                df = df.where(F.col("Season").isin(*self.seasons))
+            self._cache[relation] = df
         return self._cache[relation]
 
     @property
