@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 STRENGTH_BASE = 365.0
@@ -34,11 +34,13 @@ def conference_average_rank(members: DataFrame) -> DataFrame:
 def conference_strength(members: DataFrame, base: float = STRENGTH_BASE) -> DataFrame:
     """Per membership row: ``base`` minus its conference's average rank.
 
-    A window over (season, conference) replaces the aggregate-and-join-back.
-    Rows without a conference get their own window partition (keyed by team),
-    so they never pile up in one task, and their index is null.
+    The average is a partial-then-final aggregate joined back on (season,
+    conference), so a very large conference is split across tasks (adaptive
+    skew handling applies to the join) rather than held in one window
+    partition. Rows without a conference match nothing and get a null index.
     """
-    conf = F.col("conf_abbrev")
-    w = Window.partitionBy("season", conf, F.when(conf.isNull(), F.col("team_id")))
-    index = F.when(conf.isNotNull(), F.lit(base) - F.avg("consensus_rank").over(w))
-    return members.select("season", "team_id", "conf_abbrev", index.alias("conf_strength_index"))
+    averages = conference_average_rank(members)
+    joined = members.join(averages, ["season", "conf_abbrev"], "left")
+    return joined.select(
+        "season", "team_id", "conf_abbrev", (F.lit(base) - F.col("conf_average_rank")).alias("conf_strength_index")
+    )

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtcast.operators.ordering import positions
 from courtcast.operators.pairs import game_id
 
 N_GAMES = 15
@@ -30,12 +31,20 @@ def _play_order() -> list[Column]:
     return [F.col("day_num").asc(), F.col("win").desc(), F.col("pts").asc(), F.col("opp_pts").asc()]
 
 
+def _latest_first() -> list[Column]:
+    return [F.col("day_num").desc(), F.col("win").asc(), F.col("pts").desc(), F.col("opp_pts").desc()]
+
+
 def ordered_team_games(scores: DataFrame) -> DataFrame:
-    """Number each team-season's games 1..n in play order."""
-    w = Window.partitionBy(*KEY).orderBy(*_play_order())
-    return scores.select(
+    """Number each team-season's games 1..n in play order.
+
+    Uses the distributed numbering, so a team-season with a huge number of
+    reports is spread over many tasks instead of one window partition.
+    """
+    numbered = positions(scores, KEY, _play_order(), name="game_index")
+    return numbered.select(
         *KEY,
-        F.row_number().over(w).cast("int").alias("game_index"),
+        F.col("game_index").cast("int").alias("game_index"),
         "day_num",
         "pts",
         "opp_pts",
@@ -44,14 +53,20 @@ def ordered_team_games(scores: DataFrame) -> DataFrame:
     )
 
 
-def recent_games(ordered: DataFrame, n_games: int = N_GAMES) -> DataFrame:
-    """Keep each team-season's last ``n_games`` games, renumbered 1.. oldest first."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(*KEY))
-    counted = ordered.withColumn("_n", n)
-    drop = F.greatest(F.col("_n") - n_games, F.lit(0))
-    return counted.where(F.col("game_index") > drop).select(
+def recent_games(scores: DataFrame, n_games: int = N_GAMES) -> DataFrame:
+    """Each team-season's last ``n_games`` games, renumbered 1.. oldest first.
+
+    Games are numbered backwards from the latest and cut at ``n_games``; Spark
+    runs that cut as a group limit on each input partition before the
+    shuffle, so no team ever sends more than ``n_games`` rows per partition.
+    The kept rows are exactly those with play-order index above n - n_games.
+    """
+    back = F.row_number().over(Window.partitionBy(*KEY).orderBy(*_latest_first()))
+    kept = scores.withColumn("_back", back).where(F.col("_back") <= n_games)
+    n_kept = F.count(F.lit(1)).over(Window.partitionBy(*KEY))
+    return kept.select(
         *KEY,
-        (F.col("game_index") - drop).cast("int").alias("step"),
+        (n_kept - F.col("_back") + 1).cast("int").alias("step"),
         "day_num",
         "pts",
         "opp_pts",

@@ -28,8 +28,7 @@ PAIR_OUT = ["game_id", "season", "team_a", "team_b", "target"]
 
 
 def padded_table(tables: Tables) -> DataFrame:
-    scores = result_ops.per_game_scores(tables.games)
-    recent = seq_ops.recent_games(seq_ops.ordered_team_games(scores))
+    recent = seq_ops.recent_games(result_ops.per_game_scores(tables.games))
     return seq_ops.padded_sequences(seq_ops.team_sequences(recent))
 
 
@@ -79,7 +78,7 @@ def ordered_team_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seq_ops.recent_games(ordered_team_games(spark, data_dir))
+    return seq_ops.recent_games(per_game_scores(spark, data_dir))
 
 
 def team_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
