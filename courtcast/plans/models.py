@@ -21,7 +21,7 @@ from courtcast.plans.bracket import BRACKET, field_pair_differences
 from courtcast.plans.profiles import TARGET_SEASON, ProfileParts, build_profiles, profile_parts
 from courtcast.plans.sequences import SequenceSet, bracket_tensors, sequence_set, training_tensors
 from courtcast.plans.training import tabular_set
-from courtcast.session import fresh_path, materialize
+from courtcast.session import fresh_path, materialize, run_concurrently
 from courtcast.sources import Tables, open_tables
 
 ROW_KEYS = ["game_id", "season", "team_a", "team_b", "target"]
@@ -90,17 +90,17 @@ class TrainedModels:
 
 
 def train_all(tables: Tables) -> TrainedModels:
+    """Prepare both training sets and fit all four models; independent steps
+    are submitted from separate threads so their Spark jobs run side by side."""
     parts = profile_parts(tables).materialized()
-    tab = tabular_data(tables, parts)
-    seq = sequence_data(tables, parts)
-    return TrainedModels(
-        tabular=tab,
-        sequence=seq,
-        logistic=fit_logistic(tab.train),
-        forest=fit_forest(tab.train),
-        boosted=fit_boosted(tab.train, tab.val),
-        network=fit_sequence_net(seq.train, seq.val),
+    tab, seq = run_concurrently(lambda: tabular_data(tables, parts), lambda: sequence_data(tables, parts))
+    logistic, forest, boosted, network = run_concurrently(
+        lambda: fit_logistic(tab.train),
+        lambda: fit_forest(tab.train),
+        lambda: fit_boosted(tab.train, tab.val),
+        lambda: fit_sequence_net(seq.train, seq.val),
     )
+    return TrainedModels(tab, seq, logistic, forest, boosted, network)
 
 
 def tabular_matchup_probabilities(
@@ -181,11 +181,10 @@ def sequence_matchup_probabilities(spark: SparkSession, data_dir: str) -> DataFr
 def model_matchup_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     tab = tabular_data(tables)
-    models = {
-        "logistic_regression": fit_logistic(tab.train),
-        "random_forest": fit_forest(tab.train),
-        "boosted_trees": fit_boosted(tab.train, tab.val).model,
-    }
+    logistic, forest, boosted = run_concurrently(
+        lambda: fit_logistic(tab.train), lambda: fit_forest(tab.train), lambda: fit_boosted(tab.train, tab.val)
+    )
+    models = {"logistic_regression": logistic, "random_forest": forest, "boosted_trees": boosted.model}
     return tabular_matchup_probabilities(tables, tab, models)
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,8 @@ def local_session(cores: int = 8, app_name: str = "courtcast", checkpoint_dir: s
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.scheduler.mode", "FAIR")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
@@ -63,3 +67,15 @@ def materialize(df):
     """Write ``df`` to the shared folder and cut its lineage (a reliable checkpoint)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_concurrently(*tasks):
+    """Run independent driver-side steps (each submitting its own Spark jobs)
+    from separate threads and return their results in order.
+
+    Spark schedules jobs from different threads side by side, so small,
+    independent fits share the cluster instead of queueing behind each other.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(inheritable_thread_target(task)) for task in tasks]
+        return [f.result() for f in futures]
