@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 STRENGTH_BASE = 365.0
@@ -44,3 +44,32 @@ def conference_strength(members: DataFrame, base: float = STRENGTH_BASE) -> Data
     return joined.select(
         "season", "team_id", "conf_abbrev", (F.lit(base) - F.col("conf_average_rank")).alias("conf_strength_index")
     )
+
+
+def conference_strength_history(members: DataFrame, base: float = STRENGTH_BASE) -> DataFrame:
+    """Per conference and season: members, ranked members, average rank, index,
+    and the change of the index from the conference's previous season.
+
+    The change looks back along one conference's seasons, a group bounded by
+    the number of seasons.
+    """
+    per_season = (
+        members.where(F.col("conf_abbrev").isNotNull())
+        .groupBy("conf_abbrev", "season")
+        .agg(
+            F.count(F.lit(1)).alias("n_members"),
+            F.count("consensus_rank").alias("n_ranked"),
+            F.avg("consensus_rank").alias("conf_average_rank"),
+        )
+        .withColumn("conf_strength_index", F.lit(base) - F.col("conf_average_rank"))
+    )
+    prev = Window.partitionBy("conf_abbrev").orderBy("season")
+    return per_season.select(
+        "conf_abbrev",
+        "season",
+        "n_members",
+        "n_ranked",
+        "conf_average_rank",
+        "conf_strength_index",
+        (F.col("conf_strength_index") - F.lag("conf_strength_index").over(prev)).alias("strength_change"),
+    )

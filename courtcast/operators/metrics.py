@@ -53,3 +53,23 @@ def baseline_pick_accuracy(tourney: DataFrame, seeds: DataFrame, snapshot: DataF
     return counted.select(
         "season", "predictor", "n_games", "correct", (F.col("correct") / F.col("n_games")).alias("accuracy")
     )
+
+
+def upset_rates(tourney: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Per season and seed gap: tournament games between differently seeded
+    teams, and how many the worse (higher-numbered) seed won."""
+    games = tourney.select(
+        F.col("Season").alias("season"), F.col("WTeamID").alias("w"), F.col("LTeamID").alias("l")
+    )
+    seed_w = seeds.select("season", F.col("team_id").alias("w"), F.col("seed").alias("seed_w"))
+    seed_l = seeds.select("season", F.col("team_id").alias("l"), F.col("seed").alias("seed_l"))
+    seeded = games.join(seed_w, ["season", "w"]).join(seed_l, ["season", "l"])
+    gaps = seeded.where(F.col("seed_w") != F.col("seed_l")).select(
+        "season",
+        F.abs(F.col("seed_w") - F.col("seed_l")).cast("int").alias("seed_gap"),
+        (F.col("seed_w") > F.col("seed_l")).cast("int").alias("upset"),
+    )
+    counted = gaps.groupBy("season", "seed_gap").agg(
+        F.count(F.lit(1)).alias("n_games"), F.sum("upset").cast("long").alias("n_upsets")
+    )
+    return counted.select("season", "seed_gap", "n_games", "n_upsets", (F.col("n_upsets") / F.col("n_games")).alias("upset_rate"))
