@@ -30,11 +30,13 @@ def tournament_field(seeds: DataFrame, size: int = FIELD_SIZE) -> DataFrame:
     window partition is bounded; the top-k filter becomes a group limit.
     """
     w = Window.partitionBy("Season", "LeagueID").orderBy(F.col("Seed").asc(), F.col("TeamID").asc())
-    ranked = seeds.select("Season", "LeagueID", "Seed", "TeamID", (F.row_number().over(w) - 1).alias("slot"))
-    return ranked.where(F.col("slot") < size).select(
+    ranked = seeds.select("Season", "LeagueID", "Seed", "TeamID", F.row_number().over(w).alias("_n"))
+    # Filtering on the row number itself lets Spark cut each bracket to
+    # ``size`` rows on every input partition before the shuffle.
+    return ranked.where(F.col("_n") <= size).select(
         F.col("Season").alias("season"),
         F.col("LeagueID").alias("league_id"),
-        F.col("slot").cast("int").alias("slot"),
+        (F.col("_n") - 1).cast("int").alias("slot"),
         F.col("TeamID").alias("team_id"),
         F.col("Seed").alias("seed_label"),
     )
