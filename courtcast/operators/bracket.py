@@ -97,11 +97,15 @@ def advancement_odds(
 
         reach(r, i) = reach(r-1, i) * sum_j reach(r-1, j) * w(i, j)
 
-    over the slots j that i can meet in round r. Each round is one join of
-    the previous round's reach (read once) with that round's directed pairs,
-    plus a "self" row per slot that carries reach(r-1, i) itself, and one
-    aggregation by slot: the plan grows linearly with the rounds. A field
-    whose size is not a power of two fails the job.
+    over the slots j that i can meet in round r.
+
+    Every round is one equi-join and one aggregation over an accumulated
+    table of all rounds so far, read exactly once. The join partner holds, per
+    slot, the round's directed pairs (rows j -> i weighted w(i, j)), an "own"
+    row that carries reach(r-1, i) itself, and a "carry" row that passes the
+    earlier rounds through unchanged, so the plan grows linearly with the
+    rounds and no round is recomputed. A field whose size is not a power of
+    two fails the job.
     """
     size = F.count(F.lit(1)).over(Window.partitionBy(*bracket_cols))
     sized = field.select(*bracket_cols, "slot", "team_id", size.alias("size"))
@@ -111,16 +115,14 @@ def advancement_odds(
     ).otherwise(bit_length(F.col("size")) - 1)
     checked = sized.withColumn("n_rounds", n_rounds)
 
-    own = checked.select(
-        *bracket_cols,
-        F.col("slot").alias("i"),
-        F.col("slot").alias("j"),
-        F.explode(F.filter(F.sequence(F.lit(0), F.col("n_rounds")), lambda r: r > 0)).alias("round"),
-        F.lit(1.0).alias("w"),
-        F.lit(True).alias("own"),
-        "team_id",
-        "size",
+    def partner(kind: str, i, j, rnd, w) -> list:
+        return [*bracket_cols, i.alias("i"), j.alias("j"), rnd.alias("round"), w.alias("w"), F.lit(kind).alias("kind")]
+
+    rounds_of = F.explode(F.filter(F.sequence(F.lit(0), F.col("n_rounds")), lambda r: r > 0))
+    own = checked.select(*bracket_cols, "slot", rounds_of.alias("_r")).select(
+        *partner("own", F.col("slot"), F.col("slot"), F.col("_r"), F.lit(1.0))
     )
+    carry = checked.select(*partner("carry", F.col("slot"), F.col("slot"), F.lit(None).cast("int"), F.lit(1.0)))
     directed = probabilities.select(
         *bracket_cols,
         "round",
@@ -130,39 +132,41 @@ def advancement_odds(
                 F.struct(F.col("slot_b").alias("i"), F.col("slot_a").alias("j"), (1.0 - F.col("p_a")).alias("w")),
             )
         ),
-    ).select(
-        *bracket_cols,
-        "i",
-        "j",
-        "round",
-        "w",
-        F.lit(False).alias("own"),
-        F.lit(None).cast("long").alias("team_id"),
-        F.lit(None).cast("long").alias("size"),
-    )
-    steps = own.unionByName(directed)
+    ).select(*partner("opp", F.col("i"), F.col("j"), F.col("round"), F.col("w")))
+    steps = own.unionByName(directed).unionByName(carry)
 
-    reach = checked.select(*bracket_cols, F.col("slot").alias("j"), F.lit(1.0).alias("reach"))
-    rounds = []
+    acc = checked.select(
+        *bracket_cols, F.col("slot").alias("j"), F.lit(0).alias("acc_round"), F.lit(1.0).alias("reach"), "team_id", "size"
+    )
     for r in range(1, max_rounds + 1):
-        step = steps.where(F.col("round") == r).join(reach, [*bracket_cols, "j"], "inner")
+        this_round = (F.col("kind") == "carry") | (
+            (F.col("round") == r) & (F.col("acc_round") == r - 1)
+        )
+        joined = acc.join(steps.where((F.col("kind") == "carry") | (F.col("round") == r)), [*bracket_cols, "j"]).where(this_round)
+        is_carry = F.col("kind") == "carry"
         value = F.col("reach") * F.col("w")
-        out = step.groupBy(*bracket_cols, "i").agg(
-            (F.max(F.when(F.col("own"), value)) * F.sum(F.when(~F.col("own"), value))).alias("reach"),
-            F.max("team_id").alias("team_id"),
-            F.max("size").alias("size"),
+        out_round = F.when(is_carry, F.col("acc_round")).otherwise(F.lit(r))
+        grouped = joined.groupBy(*bracket_cols, F.col("i").alias("j"), out_round.alias("acc_round")).agg(
+            F.max(F.when(is_carry, value)).alias("_carried"),
+            F.max(F.when(F.col("kind") == "own", value)).alias("_own"),
+            F.sum(F.when(F.col("kind") == "opp", value)).alias("_opp"),
+            F.max(F.when(is_carry | (F.col("kind") == "own"), F.col("team_id"))).alias("team_id"),
+            F.max(F.when(is_carry | (F.col("kind") == "own"), F.col("size"))).alias("size"),
+        )
+        acc = grouped.select(
+            *bracket_cols,
+            "j",
+            "acc_round",
+            F.coalesce(F.col("_carried"), F.col("_own") * F.col("_opp")).alias("reach"),
+            "team_id",
+            "size",
         )
-        rounds.append(out.withColumn("round", F.lit(r)))
-        reach = out.select(*bracket_cols, F.col("i").alias("j"), "reach")
 
-    allr = rounds[0]
-    for extra in rounds[1:]:
-        allr = allr.unionByName(extra)
-    return allr.select(
+    return acc.where(F.col("acc_round") > 0).select(
         *bracket_cols,
-        F.col("round").cast("int").alias("round"),
-        round_label(teams_left(F.col("size"), F.col("round"))).alias("round_label"),
-        F.col("i").cast("int").alias("slot"),
+        F.col("acc_round").cast("int").alias("round"),
+        round_label(teams_left(F.col("size"), F.col("acc_round"))).alias("round_label"),
+        F.col("j").cast("int").alias("slot"),
         "team_id",
         F.col("reach").alias("p"),
     )
