@@ -73,3 +73,27 @@ def upset_rates(tourney: DataFrame, seeds: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_games"), F.sum("upset").cast("long").alias("n_upsets")
     )
     return counted.select("season", "seed_gap", "n_games", "n_upsets", (F.col("n_upsets") / F.col("n_games")).alias("upset_rate"))
+
+
+def calibration(scored: DataFrame, group_cols: list[str], buckets: int = 10) -> DataFrame:
+    """Reliability of probabilities: rows bucketed by predicted p into ``buckets``
+    equal-width bins, with the mean prediction and the observed win share per bin."""
+    bucket = F.least(F.floor(F.col("p") * buckets), F.lit(buckets - 1)).cast("int")
+    return (
+        scored.withColumn("bucket", bucket)
+        .groupBy(*group_cols, "bucket")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.avg("p").alias("mean_p"),
+            F.avg(F.col("target").cast("double")).alias("win_share"),
+        )
+        .select(
+            *group_cols,
+            "bucket",
+            (F.col("bucket") / buckets).alias("p_low"),
+            ((F.col("bucket") + 1) / buckets).alias("p_high"),
+            "n_rows",
+            "mean_p",
+            "win_share",
+        )
+    )

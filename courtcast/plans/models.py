@@ -195,6 +195,12 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select("model", "n_rows", "log_loss", "accuracy")
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and probability decile: validation rows, mean prediction and observed win share."""
+    trained = train_all(open_tables(spark, data_dir))
+    return metric_ops.calibration(trained.validation_predictions(), ["model"])
+
+
 def tournament_forecast(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Whole job: per model and target-season bracket, every team's odds of reaching each round.
 

@@ -135,3 +135,15 @@ def test_tournament_forecast_laws(spark, sf001):
         assert r.s == pytest.approx(64 / 2 ** r.round, abs=1e-9)
     assert odds.where(F.col("team_name").isNull()).count() == 0
     assert odds.where((F.col("p") < 0) | (F.col("p") > 1)).count() == 0
+
+
+def test_calibration_buckets(spark):
+    from courtcast.operators.metrics import calibration
+
+    df = spark.createDataFrame(
+        [("m", 1, 0.05), ("m", 0, 0.07), ("m", 1, 0.95), ("m", 1, 1.0), ("m", 0, 0.5)], "model STRING, target INT, p DOUBLE"
+    )
+    rows = {r.bucket: r for r in calibration(df, ["model"]).collect()}
+    assert set(rows) == {0, 5, 9}
+    assert rows[0].n_rows == 2 and rows[0].win_share == 0.5 and rows[0].mean_p == pytest.approx(0.06)
+    assert rows[9].n_rows == 2 and rows[9].win_share == 1.0
