@@ -50,20 +50,24 @@ def standin_odds(tables: Tables) -> DataFrame:
 
 
 def tournament_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league and season, the first 64 seed rows in label order with their bracket slots."""
     return seed_ops.tournament_field(open_tables(spark, data_dir).seeds)
 
 
 def bracket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of field slots of each bracket with the round in which they would meet."""
     return field_pairs(open_tables(spark, data_dir))
 
 
 def field_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display name of every field team, the id as text when the name is unknown."""
     tables = open_tables(spark, data_dir)
     names = bracket_ops.team_names(seed_ops.tournament_field(tables.seeds), tables.teams)
     return names.select(*BRACKET, "slot", "team_id", "team_name")
 
 
 def field_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven profile differences for every possible bracket matchup, nulls kept."""
     return field_pair_differences(open_tables(spark, data_dir))
 
 
@@ -79,10 +83,12 @@ def scaled_field_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matchup_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """P(earlier slot wins) for every bracket matchup from the fixed seed-and-rank scorer."""
     return standin_probabilities(field_pair_differences(open_tables(spark, data_dir)))
 
 
 def advancement_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact odds of reaching each round for every field team, under the fixed seed-and-rank scorer."""
     return standin_odds(open_tables(spark, data_dir))
 
 
@@ -128,11 +134,13 @@ def standin_bracket_odds(spark: SparkSession, data_dir: str, size: int = 64) ->
 
 
 def advancement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each team won a game of each knockout round, per league, from played tournaments."""
     tables = open_tables(spark, data_dir)
     return bracket_ops.advancement_counts(tables.tourney_games, tables.seeds)
 
 
 def odds_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advancement odds ranked, named and formatted per bracket and round."""
     tables = open_tables(spark, data_dir)
     names = bracket_ops.team_names(seed_ops.tournament_field(tables.seeds), tables.teams)
     return bracket_ops.odds_leaderboard(standin_odds(tables), names, BRACKET)

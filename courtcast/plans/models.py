@@ -132,21 +132,25 @@ def network_matchup_probabilities(tables: Tables, seq: SequenceData, net: Sequen
 
 
 def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation win probabilities from an L2 logistic regression on standardised features."""
     tab = tabular_data(open_tables(spark, data_dir))
     return fit_logistic(tab.train).predict(tab.val, ROW_KEYS)
 
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation win probabilities from a 200-tree random forest on the unscaled features."""
     tab = tabular_data(open_tables(spark, data_dir))
     return predict_model(fit_forest(tab.train), tab.val, ROW_KEYS)
 
 
 def boosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation win probabilities from boosted trees stopped early on validation log loss."""
     tab = tabular_data(open_tables(spark, data_dir))
     return predict_model(fit_boosted(tab.train, tab.val).model, tab.val, ROW_KEYS)
 
 
 def boosting_best_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds fitted, the round count early stopping keeps, and its validation log loss."""
     tab = tabular_data(open_tables(spark, data_dir))
     fit = fit_boosted(tab.train, tab.val)
     return spark.createDataFrame(
@@ -156,6 +160,7 @@ def boosting_best_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_mlp_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation win probabilities from the feed-forward network on flattened tensors."""
     seq = sequence_data(open_tables(spark, data_dir))
     return fit_sequence_net(seq.train, seq.val).predict(seq.val, ROW_KEYS)
 
@@ -173,12 +178,14 @@ def attention_scores(spark: SparkSession, data_dir: str, weights_path: str | Non
 
 
 def sequence_matchup_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """P(earlier slot wins) for every target-season bracket matchup from the sequence network."""
     tables = open_tables(spark, data_dir)
     seq = sequence_data(tables)
     return network_matchup_probabilities(tables, seq, fit_sequence_net(seq.train, seq.val))
 
 
 def model_matchup_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """P(earlier slot wins) for every target-season bracket matchup from each tabular model."""
     tables = open_tables(spark, data_dir)
     tab = tabular_data(tables)
     logistic, forest, boosted = run_concurrently(

@@ -68,40 +68,49 @@ def build_profiles(tables: Tables) -> DataFrame:
 
 
 def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each regular-season game as a winner row and a loser row with own and opponent figures."""
     return result_ops.team_games(open_tables(spark, data_dir).games)
 
 
 def season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team-season: games, wins, mean figures, win share, shooting share and margin."""
     return result_ops.season_stats(open_tables(spark, data_dir).games)
 
 
 def late_season_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking rows published on day 128 or later, from every system."""
     return rank_ops.late_season_rankings(open_tables(spark, data_dir).rankings)
 
 
 def consensus_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team-season, the mean ordinal rank over all late-season ranking rows."""
     return rank_ops.consensus_rank(late_season_rankings(spark, data_dir))
 
 
 def conference_members_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conference membership row with the member's consensus rank (null when unranked)."""
     tables = open_tables(spark, data_dir)
     consensus = rank_ops.consensus_rank(rank_ops.late_season_rankings(tables.rankings))
     return conf_ops.conference_members_ranked(tables.conferences, consensus)
 
 
 def conference_average_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conference and season, the mean of its ranked members' consensus ranks."""
     return conf_ops.conference_average_rank(conference_members_ranked(spark, data_dir))
 
 
 def conference_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per membership row, the conference strength index: 365 minus the conference average rank."""
     return conf_ops.conference_strength(conference_members_ranked(spark, data_dir))
 
 
 def ranking_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's rank from one system on one day (POM, day 133), no fallback."""
     return rank_ops.ranking_snapshot(open_tables(spark, data_dir).rankings)
 
 
 def parsed_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seed number of every seed label (its first run of digits)."""
     return seed_ops.parsed_seeds(open_tables(spark, data_dir).seeds)
 
 
@@ -154,6 +163,7 @@ def adjusted_strength_leaderboard(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, profiles lacking strength, rank or seed, and short or long seasons."""
     parts = profile_parts(open_tables(spark, data_dir))
     return profile_ops.profile_coverage(parts.stats, parts.strength, parts.seeds, parts.snapshot)
 

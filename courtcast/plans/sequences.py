@@ -70,22 +70,27 @@ def bracket_tensors(tables: Tables, seqs: SequenceSet, season: int = TARGET_SEAS
 
 
 def per_game_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One score row per team and game: points, points against, margin and result."""
     return result_ops.per_game_scores(open_tables(spark, data_dir).games)
 
 
 def ordered_team_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team-season's games numbered in play order, same-day games by a fixed rule."""
     return seq_ops.ordered_team_games(per_game_scores(spark, data_dir))
 
 
 def recent_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team-season's last fifteen games, numbered oldest first."""
     return seq_ops.recent_games(per_game_scores(spark, data_dir))
 
 
 def team_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team-season, the [margin, points] steps of its last fifteen games, oldest first."""
     return seq_ops.team_sequences(recent_games(spark, data_dir))
 
 
 def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent-form sequences left-padded with zero steps to fifteen steps."""
     return padded_table(open_tables(spark, data_dir))
 
 
@@ -97,19 +102,23 @@ def _kept_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirrored tournament rows whose teams have a sequence, conference row, seed and snapshot row."""
     return _kept_pairs(spark, data_dir).drop("padded_a", "padded_b")
 
 
 def sequence_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step-by-step difference of the two teams' padded sequences per kept row."""
     return seq_ops.with_differences(_kept_pairs(spark, data_dir)).select("game_id", "target", "diff")
 
 
 def raw_pair_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unscaled 15-by-5 tensor per kept mirrored tournament row."""
     pairs = seq_ops.with_raw_tensor(seq_ops.with_differences(_kept_pairs(spark, data_dir)))
     return pairs.select("game_id", "target", "tensor")
 
 
 def tensor_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tensor channel, mean and population deviation over all kept rows and steps."""
     return sequence_set(open_tables(spark, data_dir)).scaler
 
 
@@ -126,6 +135,7 @@ def scaled_team_tensors(spark: SparkSession, data_dir: str, out_path: str | None
 
 
 def field_pair_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team A's scaled tensor minus team B's for every possible target-season bracket matchup."""
     tables = open_tables(spark, data_dir)
     return bracket_tensors(tables, sequence_set(tables)).drop("round")
 

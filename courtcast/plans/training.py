@@ -47,27 +47,33 @@ def tabular_set(tables: Tables, profiles: DataFrame | None = None) -> TabularSet
 
 
 def mirrored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tournament game as a winner-first row (target 1) and a loser-first row (target 0)."""
     return pair_ops.mirrored_pairs(open_tables(spark, data_dir).tourney_games)
 
 
 def train_val_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training/validation flag per mirrored row, both mirrors of a game together."""
     return pair_ops.train_val_split(mirrored_pairs(spark, data_dir))
 
 
 def shuffled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible, seeded shuffle position for every mirrored tournament row."""
     return pair_ops.shuffled_rows(mirrored_pairs(spark, data_dir))
 
 
 def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eleven team-A-minus-team-B profile differences per mirrored tournament row."""
     tables = open_tables(spark, data_dir)
     return pair_ops.matchup_features(tables.tourney_games, build_profiles(tables))
 
 
 def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median of each of the eleven feature differences over all mirrored tournament rows."""
     return prep.exact_medians(matchup_features(spark, data_dir), DIFF_COLUMNS)
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based medians of the eleven feature differences, within a 0.1% rank error."""
     return prep.approx_medians(matchup_features(spark, data_dir), DIFF_COLUMNS)
 
 
@@ -78,11 +84,13 @@ def tabular_training_set(spark: SparkSession, data_dir: str, out_path: str | Non
 
 
 def feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population deviation of each feature difference over the whole training table."""
     filled = tabular_set(open_tables(spark, data_dir)).filled
     return prep.fit_scaler(filled, DIFF_COLUMNS)
 
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table with every feature difference standardised."""
     filled = materialize(tabular_set(open_tables(spark, data_dir)).filled)
     return prep.standardize(filled, prep.fit_scaler(filled, DIFF_COLUMNS), DIFF_COLUMNS)
 
@@ -97,6 +105,7 @@ def prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_pick_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, how often the better seed and the better snapshot rank won a tournament game."""
     tables = open_tables(spark, data_dir)
     parts = profile_parts(tables)
     return metric_ops.baseline_pick_accuracy(tables.tourney_games, parts.seeds, parts.snapshot)
