@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtcast.functions import bit_length, percent_text, round_label, teams_left
+from courtcast.functions import bit_length, log_loss_term, percent_text, round_label, teams_left
 from courtcast.operators.profiles import DIFF_COLUMNS, FEATURES
 
 MAX_FIELD = 64
@@ -234,3 +234,32 @@ def odds_leaderboard(odds: DataFrame, names: DataFrame, bracket_cols: list[str])
         "p",
         percent_text(F.col("p")).alias("pct"),
     )
+
+
+def odds_backtest(odds: DataFrame, tourney: DataFrame, bracket_cols: list[str]) -> DataFrame:
+    """Score advancement odds against played tournaments, per bracket and round.
+
+    A team "reached" round r when it won a game of round r. Only brackets whose
+    season has played knockout games are scored. Per bracket and round:
+    field teams, expected winners (sum of p), actual winners among the field,
+    Brier score and clipped log loss of p against the outcome.
+    """
+    won = tourney.select(
+        F.col("Season").alias("season"),
+        F.col("WTeamID").alias("team_id"),
+        round_of_day(F.col("DayNum")).alias("round"),
+    ).where(F.col("round").isNotNull())
+    played = won.select("season").distinct()
+    outcomes = won.distinct().withColumn("reached", F.lit(1))
+    scored = (
+        odds.join(played, "season", "left_semi")
+        .join(outcomes, ["season", "team_id", "round"], "left")
+        .withColumn("y", F.coalesce(F.col("reached"), F.lit(0)))
+    )
+    return scored.groupBy(*bracket_cols, "round", "round_label").agg(
+        F.count(F.lit(1)).alias("n_teams"),
+        F.sum("p").alias("expected_winners"),
+        F.sum("y").cast("long").alias("actual_winners"),
+        F.avg((F.col("p") - F.col("y")) ** 2).alias("brier"),
+        F.avg(log_loss_term(F.col("y"), F.col("p"))).alias("log_loss"),
+    )

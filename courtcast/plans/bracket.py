@@ -146,6 +146,12 @@ def odds_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return bracket_ops.odds_leaderboard(standin_odds(tables), names, BRACKET)
 
 
+def standin_odds_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per played league-season and round, how well the seed-and-rank odds foresaw the winners."""
+    tables = open_tables(spark, data_dir)
+    return bracket_ops.odds_backtest(standin_odds(tables), tables.tourney_games, BRACKET)
+
+
 # --- reference SQL --------------------------------------------------------
 
 TOURNAMENT_FIELD_SQL = """

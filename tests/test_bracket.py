@@ -122,3 +122,33 @@ def test_standin_odds_and_leaderboard(spark, sf001):
     rows = board.where("round = 6").orderBy("season", "league_id", "position").limit(3).collect()
     assert rows[0].position == 1 and rows[0].pct.endswith("%")
     assert board.count() == jobs.advancement_odds(spark, sf001).count()
+
+
+def test_backtest_on_a_made_up_bracket(spark):
+    """Four made-up slots: slot 0 beats 1 on day 136, slot 2 beats 3, then slot 0 wins the final."""
+    p = {(0, 1): 0.8, (2, 3): 0.6, (0, 2): 0.7, (0, 3): 0.9, (1, 2): 0.4, (1, 3): 0.5}
+    field = spark.createDataFrame([(2025, s, 100 + s) for s in range(4)], "season INT, slot INT, team_id BIGINT")
+    probs = spark.createDataFrame(
+        [(2025, a, b, (a ^ b).bit_length(), v) for (a, b), v in p.items()],
+        "season INT, slot_a INT, slot_b INT, round INT, p_a DOUBLE",
+    )
+    odds = ops.advancement_odds(field, probs, ["season"])
+    tourney = spark.createDataFrame(
+        [(2025, 136, 100, 101), (2025, 137, 102, 103), (2025, 138, 100, 102)],
+        "Season INT, DayNum INT, WTeamID BIGINT, LTeamID BIGINT",
+    )
+    rows = {r.round: r for r in ops.odds_backtest(odds, tourney, ["season"]).collect()}
+    assert rows[1].actual_winners == 2 and rows[1].expected_winners == pytest.approx(2.0)
+    assert rows[1].brier == pytest.approx(((0.8 - 1) ** 2 + 0.2**2 + (0.6 - 1) ** 2 + 0.4**2) / 4)
+    assert rows[2].actual_winners == 1
+    assert rows[2].brier == pytest.approx(((0.624 - 1) ** 2 + 0.088**2 + 0.216**2 + 0.072**2) / 4)
+
+
+def test_backtest_laws_at_sf(spark, sf001):
+    rows = jobs.standin_odds_backtest(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert r.n_teams == 64
+        assert r.expected_winners == pytest.approx(64 / 2**r.round, abs=1e-9)
+        assert 0 <= r.actual_winners <= 64 / 2**r.round
+        assert 0.0 <= r.brier <= 1.0
