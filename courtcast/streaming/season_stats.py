@@ -8,15 +8,19 @@ rebuild.
 * :func:`start_stream` is a Structured Streaming job: a file-stream source
   with a declared schema, a stateful aggregation by (season, team) with no
   watermark (so no report is ever too late), and a ``foreachBatch`` sink that
-  rewrites the result table after every micro-batch. The checkpoint holds the
-  source offsets and the aggregation state, so a stopped job restarts where it
-  left off, counting no row twice; a replayed batch rewrites the same table.
+  appends the full state after every micro-batch as a new snapshot
+  (``batch=<id>/attempt=<uuid>``); nothing is ever deleted or overwritten.
+  The checkpoint holds the source offsets and the aggregation state, so a
+  stopped job restarts where it left off, counting no row twice; a replayed
+  batch appends an identical snapshot under a new attempt.
 * :func:`merge_reports` is the batch counterpart: it merges a set of later
   reports into a written state table by (season, team_id).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,9 +57,10 @@ def start_stream(
     sums = season_sums(team_games(games_stream(spark, source_dir, file_glob, files_per_batch)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the full state each batch: rewriting the
-        # table is idempotent, so a replayed batch leaves the same result.
-        batch.write.mode("overwrite").parquet(result_path)
+        # Complete mode hands over the full state each batch; each snapshot
+        # lands in its own new partition folder.
+        snapshot = batch.withColumn("batch", F.lit(batch_id)).withColumn("attempt", F.lit(uuid.uuid4().hex))
+        snapshot.write.mode("append").partitionBy("batch", "attempt").parquet(result_path)
 
     writer = (
         sums.writeStream.outputMode("complete")
@@ -66,9 +71,23 @@ def start_stream(
     return writer.start()
 
 
+def latest_snapshot(spark: SparkSession, result_path: str) -> DataFrame:
+    """The state sums of the latest batch's complete snapshot.
+
+    A batch replayed after a failure appends an identical snapshot under a new
+    attempt; an attempt cut short by a failure holds fewer rows, so the
+    attempt with the most rows is the complete one.
+    """
+    snapshots = spark.read.parquet(result_path)
+    last = snapshots.agg(F.max("batch")).first()[0]
+    of_last = snapshots.where(F.col("batch") == last)
+    attempts = of_last.groupBy("attempt").count().orderBy(F.desc("count"), "attempt").first()
+    return of_last.where(F.col("attempt") == attempts["attempt"]).drop("batch", "attempt")
+
+
 def read_result(spark: SparkSession, result_path: str) -> DataFrame:
-    """The current season statistics from a streaming job's result table."""
-    return finalize_season_stats(spark.read.parquet(result_path))
+    """The current season statistics from a streaming job's result folder."""
+    return finalize_season_stats(latest_snapshot(spark, result_path))
 
 
 def write_state(games: DataFrame, state_path: str) -> None:
