@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtcast.operators import results as result_ops
 from courtcast.operators import sequences as seq_ops
-from courtcast.plans.bracket import BRACKET, field_pairs
+from courtcast.plans.bracket import BRACKET, BRACKET_PAIRS_SQL, field_pairs
 from courtcast.plans.profiles import (
     CONFERENCE_STRENGTH_SQL,
     PARSED_SEEDS_SQL,
@@ -19,7 +19,6 @@ from courtcast.plans.profiles import (
     profile_parts,
     write_table,
 )
-from courtcast.plans.bracket import BRACKET_PAIRS_SQL
 from courtcast.plans.training import MIRRORED_PAIRS_SQL
 from courtcast.session import fresh_path, materialize
 from courtcast.sources import Tables, open_tables
