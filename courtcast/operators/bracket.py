@@ -220,9 +220,12 @@ def advancement_counts(tourney: DataFrame, seeds: DataFrame, field_size: int = M
     )
 
 
-def odds_leaderboard(odds: DataFrame, names: DataFrame, bracket_cols: list[str]) -> DataFrame:
-    """Odds ranked within each bracket and round, named and formatted as percentages."""
-    named = odds.join(names.select(*bracket_cols, "slot", "team_name"), [*bracket_cols, "slot"], "left")
+def rank_odds(named: DataFrame, bracket_cols: list[str]) -> DataFrame:
+    """Rank named odds within each bracket and round and format them as percentages.
+
+    Position follows p rounded to 9 decimals, descending, then team id; every
+    team of every round keeps its row, zero odds included.
+    """
     w = Window.partitionBy(*bracket_cols, "round").orderBy(F.round("p", 9).desc(), F.col("team_id").asc())
     return named.select(
         *bracket_cols,
@@ -236,6 +239,12 @@ def odds_leaderboard(odds: DataFrame, names: DataFrame, bracket_cols: list[str])
     )
 
 
+def odds_leaderboard(odds: DataFrame, names: DataFrame, bracket_cols: list[str]) -> DataFrame:
+    """Odds ranked within each bracket and round, named and formatted as percentages."""
+    named = odds.join(names.select(*bracket_cols, "slot", "team_name"), [*bracket_cols, "slot"], "left")
+    return rank_odds(named, bracket_cols)
+
+
 def odds_backtest(odds: DataFrame, tourney: DataFrame, bracket_cols: list[str]) -> DataFrame:
     """Score advancement odds against played tournaments, per bracket and round.
 

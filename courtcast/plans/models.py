@@ -208,15 +208,13 @@ def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_ops.calibration(trained.validation_predictions(), ["model"])
 
 
-def tournament_forecast(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Whole job: per model and target-season bracket, every team's odds of reaching each round.
+def forecast_odds(tables: Tables, trained: TrainedModels | None = None) -> DataFrame:
+    """Per model and target-season bracket, every team's odds of reaching each round, named.
 
     Each matchup is scored once per model; the model name joins the bracket
-    key, so one odds recurrence serves all four models. The table is written
-    partitioned by model.
+    key, so one odds recurrence serves all four models.
     """
-    tables = open_tables(spark, data_dir)
-    trained = train_all(tables)
+    trained = trained or train_all(tables)
     tab_models = {
         "logistic_regression": trained.logistic,
         "random_forest": trained.forest,
@@ -234,10 +232,21 @@ def tournament_forecast(spark: SparkSession, data_dir: str, out_path: str | None
     per_model_field = field.select(F.explode(model_names).alias("model"), *BRACKET, "slot", "team_id")
     odds = bracket_ops.advancement_odds(per_model_field, probs, ["model", *BRACKET])
     named = odds.join(names.select(*BRACKET, "slot", "team_name"), [*BRACKET, "slot"], "left")
-    result = named.select(
-        "model", *BRACKET, "round", "round_label", "slot", "team_id", "team_name", "p"
-    )
+    return named.select("model", *BRACKET, "round", "round_label", "slot", "team_id", "team_name", "p")
+
+
+def tournament_forecast(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Whole job: per model and target-season bracket, every team's odds of reaching each round.
+
+    The table is written partitioned by model and returned as read back.
+    """
+    result = forecast_odds(open_tables(spark, data_dir))
     path = out_path or fresh_path(spark, "tournament_forecast")
     result.write.mode("errorifexists").partitionBy("model").parquet(path)
     back = spark.read.parquet(path)
     return back.select("model", *BRACKET, "round", "round_label", "slot", "team_id", "team_name", "p")
+
+
+def forecast_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast as a report: per model, bracket and round, teams ranked by odds, named, as percentages."""
+    return bracket_ops.rank_odds(forecast_odds(open_tables(spark, data_dir)), ["model", *BRACKET])

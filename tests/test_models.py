@@ -147,3 +147,18 @@ def test_calibration_buckets(spark):
     assert set(rows) == {0, 5, 9}
     assert rows[0].n_rows == 2 and rows[0].win_share == 0.5 and rows[0].mean_p == pytest.approx(0.06)
     assert rows[9].n_rows == 2 and rows[9].win_share == 1.0
+
+
+def test_forecast_leaderboard_ranks_every_team(spark, sf001):
+    from courtcast.plans import models
+
+    board = models.forecast_leaderboard(spark, sf001).cache()
+    champions = board.where("round = 6").orderBy("model", "season", "league_id", "position").collect()
+    per_bracket = {}
+    for r in champions:
+        per_bracket.setdefault((r.model, r.season, r.league_id), []).append(r)
+    assert len({k[0] for k in per_bracket}) == 4
+    for rows in per_bracket.values():
+        assert [r.position for r in rows] == list(range(1, 65))
+        assert all(a.p >= b.p - 1e-12 for a, b in zip(rows, rows[1:]))
+        assert all(r.pct.endswith("%") for r in rows)
