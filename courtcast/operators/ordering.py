@@ -24,14 +24,18 @@ def positions(
 ) -> DataFrame:
     """Add ``name`` = 1..n within each group, following ``order``.
 
-    ``order`` must make the order total within a group (end it with a key),
-    or tied rows get an arbitrary but consistent order. The sorted, tagged
-    rows are checkpointed to the shared folder, so the slice ids survive a
-    lost executor and both uses below see the same rows.
+    Rows that tie on ``order`` are ordered by their position in the input. That
+    tiebreaker is also the last sort key, so even a run of identical rows (a
+    group of copies) is split across slices by the range partitioner instead
+    of landing in one task. The sorted, tagged rows are checkpointed to the
+    shared folder, so the slice ids survive a lost executor and both uses
+    below see the same rows.
     """
-    sort_keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
+    sort_keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order) + [F.col("_tiebreak").asc()]
     tagged = materialize(
-        df.orderBy(*sort_keys)
+        df.withColumn("_tiebreak", F.monotonically_increasing_id())
+        .orderBy(*sort_keys)
+        .drop("_tiebreak")
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_rowid", F.monotonically_increasing_id())
     )
