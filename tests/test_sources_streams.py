@@ -78,3 +78,14 @@ def test_stream_in_batches_with_restart(spark):
     deliver(second)
     full = streams.season_stats_stream(spark, source, result, checkpoint, file_glob="*.parquet")
     assert_frames_match(spark_rows(full), duck(odd, SEASON_STATS_SQL), STATS_KEY)
+
+
+def test_jobs_run_on_csv_copies(spark):
+    from courtcast.plans.profiles import build_profiles
+
+    odd = _odd_dir()
+    out = tempfile.mkdtemp(prefix="csvjobs-", dir="/tmp")
+    csv_tables = ingest.copy_as_csv(spark, odd, f"{out}/tables")
+    from_csv = spark_rows(build_profiles(csv_tables))
+    from_parquet = spark_rows(build_profiles(open_tables(spark, odd)))
+    assert_frames_match(from_csv, from_parquet, STATS_KEY, tol=1e-12)
