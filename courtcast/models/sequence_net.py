@@ -87,7 +87,7 @@ def fit_sequence_net(
     medians = fit_channel_medians(train)
     data = flattened(train, medians).withColumn("label", F.col("target").cast("double"))
     data = data.select("features", "label").cache()
-    if val is None:
+    if val is None or val.isEmpty():
         model = _fit(data, max_iter, seed)
         data.unpersist()
         return SequenceNetFit(medians, model)
@@ -97,7 +97,7 @@ def fit_sequence_net(
         model = _fit(data, iterations, seed)
         scored = model.transform(val_rows).select("target", vector_to_array("probability")[1].alias("p"))
         loss = scored.agg(F.avg(log_loss_term(F.col("target"), F.col("p")))).first()[0]
-        if loss < best_loss:
+        if best_model is None or loss < best_loss:
             best_model, best_loss, misses = model, loss, 0
         else:
             misses += 1

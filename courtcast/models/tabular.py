@@ -164,6 +164,12 @@ def fit_boosted(
     """
     train_v = _assembled(train).select("features", "label").cache()
     val_v = _assembled(val).select("features", "label").cache()
+    if val_v.isEmpty():
+        # Without validation rows the patience rule can never stop the ensemble.
+        model = _gbt(max_rounds, depth, rate, seed).fit(train_v)
+        train_v.unpersist()
+        val_v.unpersist()
+        return BoostedFit(model, max_rounds, max_rounds, float("nan"))
     rounds = min(first_try, max_rounds)
     while True:
         model = _gbt(rounds, depth, rate, seed).fit(train_v)
