@@ -43,7 +43,9 @@ def positions(
         F.min("_rowid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     # One row per (group, slice): at most groups + slices rows, since each
-    # slice holds a contiguous run of groups.
+    # slice holds a contiguous run of groups. Each window partition holds at
+    # most one row per slice (with no group columns, the one partition holds
+    # exactly one row per slice).
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_slice.select(
         *[F.col(g).alias(f"_g_{g}") for g in group_cols],
