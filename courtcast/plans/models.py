@@ -3,7 +3,7 @@ games, score every possible bracket matchup and turn the scores into odds."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from courtcast.operators.pairs import validation_flag
 from courtcast.operators.profiles import DIFF_COLUMNS
 from courtcast.plans.bracket import BRACKET, field_pair_differences
 from courtcast.plans.profiles import TARGET_SEASON, ProfileParts, build_profiles, profile_parts
-from courtcast.plans.sequences import SequenceSet, bracket_tensors, sequence_set, training_tensors
+from courtcast.plans.sequences import SequenceSet, bracket_tensors, padded_table, sequence_set, training_tensors
 from courtcast.plans.training import tabular_set
 from courtcast.session import fresh_path, materialize, run_concurrently
 from courtcast.sources import Tables, open_tables
@@ -123,8 +123,10 @@ def tabular_matchup_probabilities(
     return out
 
 
-def network_matchup_probabilities(tables: Tables, seq: SequenceData, net: SequenceNetFit) -> DataFrame:
-    tensors = bracket_tensors(tables, seq.seqs)
+def network_matchup_probabilities(
+    tables: Tables, seq: SequenceData, net: SequenceNetFit, season: int = TARGET_SEASON
+) -> DataFrame:
+    tensors = bracket_tensors(tables, seq.seqs, season)
     return net.predict(tensors, PAIR_KEYS, out="p_a")
 
 
@@ -208,8 +210,8 @@ def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_ops.calibration(trained.validation_predictions(), ["model"])
 
 
-def forecast_odds(tables: Tables, trained: TrainedModels | None = None) -> DataFrame:
-    """Per model and target-season bracket, every team's odds of reaching each round, named.
+def forecast_odds(tables: Tables, trained: TrainedModels | None = None, season: int = TARGET_SEASON) -> DataFrame:
+    """Per model and ``season`` bracket, every team's odds of reaching each round, named.
 
     Each matchup is scored once per model; the model name joins the bracket
     key, so one odds recurrence serves all four models.
@@ -220,13 +222,13 @@ def forecast_odds(tables: Tables, trained: TrainedModels | None = None) -> DataF
         "random_forest": trained.forest,
         "boosted_trees": trained.boosted.model,
     }
-    probs = tabular_matchup_probabilities(tables, trained.tabular, tab_models).unionByName(
-        network_matchup_probabilities(tables, trained.sequence, trained.network).select(
+    probs = tabular_matchup_probabilities(tables, trained.tabular, tab_models, season).unionByName(
+        network_matchup_probabilities(tables, trained.sequence, trained.network, season).select(
             F.lit(SEQUENCE_MODEL).alias("model"), *PAIR_KEYS, "p_a"
         )
     )
     probs = materialize(probs)
-    field = seed_ops.tournament_field(tables.seeds).where(F.col("season") == TARGET_SEASON)
+    field = seed_ops.tournament_field(tables.seeds).where(F.col("season") == season)
     names = bracket_ops.team_names(field, tables.teams)
     model_names = F.array(*[F.lit(m) for m in [*TABULAR_MODELS, SEQUENCE_MODEL]])
     per_model_field = field.select(F.explode(model_names).alias("model"), *BRACKET, "slot", "team_id")
@@ -250,3 +252,41 @@ def tournament_forecast(spark: SparkSession, data_dir: str, out_path: str | None
 def forecast_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast as a report: per model, bracket and round, teams ranked by odds, named, as percentages."""
     return bracket_ops.rank_odds(forecast_odds(open_tables(spark, data_dir)), ["model", *BRACKET])
+
+
+BACKTEST_SCHEMA = (
+    "model STRING, season INT, league_id BIGINT, round INT, round_label STRING, n_teams BIGINT, "
+    "expected_winners DOUBLE, actual_winners BIGINT, brier DOUBLE, log_loss DOUBLE"
+)
+
+
+def model_odds_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the latest played tournament with models that never saw it, and score the odds.
+
+    The target is the latest season with played tournament games that has an
+    earlier played season. All four models, and every statistic they use
+    (medians, scalers), are fitted on the earlier seasons only; the target
+    season's bracket is then scored with its own profiles and recent form,
+    and the odds are compared with the rounds teams actually won. Without an
+    earlier played season the result is empty.
+    """
+    tables = open_tables(spark, data_dir)
+    played = sorted(r[0] for r in tables.tourney_games.select("Season").distinct().collect())
+    if len(played) < 2:
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    target, earlier = played[-1], played[:-1]
+    trained = train_all(tables.for_seasons(*earlier))
+    target_tables = tables.for_seasons(target)
+    target_parts = profile_parts(target_tables)
+    scoring = replace(
+        trained,
+        tabular=replace(trained.tabular, profiles=target_parts.profiles()),
+        sequence=replace(
+            trained.sequence,
+            seqs=replace(trained.sequence.seqs, parts=target_parts, padded=padded_table(target_tables)),
+        ),
+    )
+    odds = forecast_odds(target_tables, scoring, target)
+    return bracket_ops.odds_backtest(odds, target_tables.tourney_games, ["model", *BRACKET]).select(
+        "model", *BRACKET, "round", "round_label", "n_teams", "expected_winners", "actual_winners", "brier", "log_loss"
+    )

@@ -76,6 +76,8 @@ def run_concurrently(*tasks):
     Spark schedules jobs from different threads side by side, so small,
     independent fits share the cluster instead of queueing behind each other.
     """
+    session = SparkSession.getActiveSession()
+    wrap = inheritable_thread_target(session) if session is not None else inheritable_thread_target
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = [pool.submit(inheritable_thread_target(task)) for task in tasks]
+        futures = [pool.submit(wrap(task)) for task in tasks]
         return [f.result() for f in futures]

@@ -162,3 +162,18 @@ def test_forecast_leaderboard_ranks_every_team(spark, sf001):
         assert [r.position for r in rows] == list(range(1, 65))
         assert all(a.p >= b.p - 1e-12 for a, b in zip(rows, rows[1:]))
         assert all(r.pct.endswith("%") for r in rows)
+
+
+def test_model_odds_backtest(spark, sf001, sf0001):
+    from courtcast.plans import models
+
+    rows = models.model_odds_backtest(spark, sf001).collect()
+    assert {r.model for r in rows} == {"logistic_regression", "random_forest", "boosted_trees", "sequence_network"}
+    assert len({r.season for r in rows}) == 1
+    for r in rows:
+        assert r.n_teams == 64
+        assert r.expected_winners == pytest.approx(64 / 2**r.round, abs=1e-9)
+        assert 0 <= r.actual_winners <= 64 / 2**r.round
+        assert 0.0 <= r.brier <= 1.0
+    # The smallest tables hold a single played season: nothing to backtest.
+    assert models.model_odds_backtest(spark, sf0001).count() == 0
