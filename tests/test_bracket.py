@@ -152,3 +152,28 @@ def test_backtest_laws_at_sf(spark, sf001):
         assert r.expected_winners == pytest.approx(64 / 2**r.round, abs=1e-9)
         assert 0 <= r.actual_winners <= 64 / 2**r.round
         assert 0.0 <= r.brier <= 1.0
+
+
+def test_field_orders_labels_by_code_point_and_keeps_64(spark):
+    from courtcast.operators.seeds import tournament_field
+
+    labels = [f"{r}{n:02d}" for r in "WXYZ" for n in range(1, 17)] + ["W11a", "W11b", "Z16a", "Z16b"]
+    labels.remove("W11")
+    labels.remove("Z16")
+    # Made-up seeds: 66 labels for one league, 4 for another.
+    rows = [(2026, 1, lab, 1000 + i) for i, lab in enumerate(labels)] + [(2026, 2, f"W0{i}", 2000 + i) for i in range(1, 5)]
+    field = tournament_field(spark.createDataFrame(rows, "Season INT, LeagueID BIGINT, Seed STRING, TeamID BIGINT"))
+    one = [r.seed_label for r in sorted(field.where("league_id = 1").collect(), key=lambda r: r.slot)]
+    assert len(one) == 64 and one[:3] == ["W01", "W02", "W03"]
+    assert one.index("W11a") + 1 == one.index("W11b") and one.index("W11b") + 1 == one.index("W12")
+    assert one[-1] == "Z15"  # 66 labels: Z16a and Z16b sort last and are left out
+    small = field.where("league_id = 2").collect()
+    assert sorted(r.slot for r in small) == [0, 1, 2, 3]
+
+
+def test_small_bracket_round_labels(spark):
+    n = 8
+    p = {(a, b): 0.6 for a in range(n) for b in range(a + 1, n)}
+    odds = ops.advancement_odds(_field(spark, n), _probs(spark, p), ["b"])
+    labels = {r.round: r.round_label for r in odds.collect()}
+    assert labels == {1: "Final Four", 2: "Championship", 3: "Champion"}
