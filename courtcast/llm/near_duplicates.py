@@ -161,7 +161,8 @@ def near_duplicate_groups(
     members = distinct.join(roots.withColumnRenamed("a", "fingerprint"), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
-    lowest = members.groupBy("root").agg(F.min("lowest").alias("component_id"))
+    # Written, so that the join below reads it apart from ``members`` and can split a very large group.
+    lowest = materialize(members.groupBy("root").agg(F.min("lowest").alias("component_id")))
     return prints.join(members.join(lowest, "root").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
     )
