@@ -21,15 +21,14 @@ SEED = 42
 HIDDEN = [32, 16]
 
 
-def channel_values(tensors: DataFrame, channels: list[str] = CHANNELS) -> DataFrame:
-    """One row per tensor step with a column per channel, for fitting statistics."""
-    steps = tensors.select(F.explode("tensor").alias("_s"))
-    return steps.select(*[F.col("_s")[i].alias(name) for i, name in enumerate(channels)])
-
-
 def fit_channel_medians(train: DataFrame) -> DataFrame:
-    """Exact median of each channel over the training rows' steps (feature = channel name)."""
-    return exact_medians(channel_values(train), CHANNELS)
+    """Exact median of each channel that is constant over the steps, from one value per training row.
+
+    Only these can be null: margin and points come from the games themselves.
+    """
+    constant = {name: i for i, name in enumerate(CHANNELS) if name not in ("pt_diff", "pts")}
+    last = train.select(*[F.element_at("tensor", -1)[i].alias(name) for name, i in constant.items()])
+    return exact_medians(last, list(constant))
 
 
 def flattened(df: DataFrame, medians: DataFrame, col: str = "tensor") -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -143,6 +144,20 @@ def _gbt(rounds: int, depth: int, rate: float, seed: int) -> GBTClassifier:
     )
 
 
+def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
+    """The boosted ensemble after its first ``n`` rounds."""
+    jvm = SparkContext._active_spark_context._jvm
+    trees, weights = model._java_obj.trees(), model._java_obj.treeWeights()
+    if n >= len(trees):
+        return model
+    some = SparkContext._gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, n)
+    their_weights = SparkContext._gateway.new_array(jvm.double, n)
+    for i in range(n):
+        some[i], their_weights[i] = trees[i], weights[i]
+    shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, some, their_weights)
+    return GBTClassificationModel(model._java_obj.copyValues(shorter, jvm.org.apache.spark.ml.param.ParamMap.empty()))
+
+
 def fit_boosted(
     train: DataFrame,
     val: DataFrame,
@@ -159,8 +174,9 @@ def fit_boosted(
     MLlib has no patience rule, so the ensemble is grown in widening attempts
     (50, 100, 200, 400, then ``max_rounds`` trees) and the rule is applied to the
     per-round validation loss from ``evaluateEachIteration``. Trees do not
-    depend on the total round count, so the final refit with ``best_round``
-    trees is the prefix of the longer ensemble.
+    depend on the total round count, so the first ``best_round`` trees of the
+    ensemble are the model that this many rounds give. ``rounds_trained`` is the
+    round at which patience ran out, or ``max_rounds``.
     """
     train_v = _assembled(train).select("features", "label").cache()
     val_v = _assembled(val).select("features", "label").cache()
@@ -184,7 +200,7 @@ def fit_boosted(
     else:
         rounds_trained = rounds
         best_round = min(range(1, len(losses) + 1), key=lambda t: (losses[t - 1], t))
-    best = model if best_round == rounds else _gbt(best_round, depth, rate, seed).fit(train_v)
+    best = first_trees(model, best_round)
     train_v.unpersist()
     val_v.unpersist()
     return BoostedFit(best, rounds_trained, best_round, losses[best_round - 1])

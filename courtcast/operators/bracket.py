@@ -2,41 +2,34 @@
 
 A bracket is any set of key columns (for example season and league) plus a
 slot per team; neighbouring slots meet first, so slots ``i`` and ``j`` can
-only meet in round ``bit_length(i XOR j)``. Field sizes are capped (64 by
-default), which bounds every per-bracket group.
+only meet in round ``bit_length(i XOR j)``.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.functions import bit_length, log_loss_term, percent_text, round_label, teams_left
 from courtcast.operators.profiles import DIFF_COLUMNS, FEATURES
 
-MAX_FIELD = 64
+TOURNAMENT_FIELD = 64
 
 # Tournament days of each knockout round (play-in days 134-135 carry no round).
 ROUND_DAYS = {1: (136, 137), 2: (138, 139), 3: (143, 144), 4: (145, 146), 5: (152,), 6: (154,)}
 
 
-def bracket_pairs(field: DataFrame, bracket_cols: list[str], max_field: int = MAX_FIELD) -> DataFrame:
+def bracket_pairs(field: DataFrame, bracket_cols: list[str]) -> DataFrame:
     """Every slot pair ``slot_a < slot_b`` of each bracket, with teams and meeting round.
 
-    Each slot lists its later slots as numbers (``sequence``) and an equi-join
-    on (bracket, slot) fetches the opponent, so no theta join is planned.
+    Fields may have any size. The join is on the bracket alone, since nearly half of a bracket's slot
+    pairs are rows of the result anyway.
     """
-    later = F.when(
-        F.col("slot") < max_field - 1, F.sequence(F.col("slot") + 1, F.lit(max_field - 1))
-    ).otherwise(F.array().cast("array<int>"))
-    a_side = field.select(
-        *bracket_cols,
-        F.col("slot").alias("slot_a"),
-        F.col("team_id").alias("team_a"),
-        F.explode(later).alias("slot_b"),
-    )
+    a_side = field.select(*bracket_cols, F.col("slot").alias("slot_a"), F.col("team_id").alias("team_a"))
     b_side = field.select(*bracket_cols, F.col("slot").alias("slot_b"), F.col("team_id").alias("team_b"))
-    pairs = a_side.join(b_side, [*bracket_cols, "slot_b"], "inner")
+    pairs = a_side.join(b_side, bracket_cols).where(F.col("slot_a") < F.col("slot_b"))
     return pairs.select(
         *bracket_cols,
         F.col("slot_a").cast("int").alias("slot_a"),
@@ -83,12 +76,7 @@ def pair_feature_differences(
     )
 
 
-def advancement_odds(
-    field: DataFrame,
-    probabilities: DataFrame,
-    bracket_cols: list[str],
-    max_rounds: int = 6,
-) -> DataFrame:
+def advancement_odds(field: DataFrame, probabilities: DataFrame, bracket_cols: list[str]) -> DataFrame:
     """Exact probability that each field team wins through each round.
 
     ``probabilities`` holds P(slot_a beats slot_b) as ``p_a`` for each pair
@@ -99,76 +87,46 @@ def advancement_odds(
 
     over the slots j that i can meet in round r.
 
-    Every round is one equi-join and one aggregation over an accumulated
-    table of all rounds so far, read exactly once. The join partner holds, per
-    slot, the round's directed pairs (rows j -> i weighted w(i, j)), an "own"
-    row that carries reach(r-1, i) itself, and a "carry" row that passes the
-    earlier rounds through unchanged, so the plan grows linearly with the
-    rounds and no round is recomputed. A field whose size is not a power of
-    two fails the job.
+    A bracket is self-contained and no larger than its own pairs, so field and
+    probabilities are shuffled once, by bracket, and all its rounds are played
+    there, as many as its size gives. A field whose size is not a power of two
+    fails the job.
     """
-    size = F.count(F.lit(1)).over(Window.partitionBy(*bracket_cols))
-    sized = field.select(*bracket_cols, "slot", "team_id", size.alias("size"))
-    n_rounds = F.when(
-        F.col("size").bitwiseAND(F.col("size") - 1) != 0,
-        F.raise_error(F.concat(F.lit("bracket size is not a power of two: "), F.col("size").cast("string"))),
-    ).otherwise(bit_length(F.col("size")) - 1)
-    checked = sized.withColumn("n_rounds", n_rounds)
-
-    def partner(kind: str, i, j, rnd, w) -> list:
-        return [*bracket_cols, i.alias("i"), j.alias("j"), rnd.alias("round"), w.alias("w"), F.lit(kind).alias("kind")]
-
-    rounds_of = F.explode(F.filter(F.sequence(F.lit(0), F.col("n_rounds")), lambda r: r > 0))
-    own = checked.select(*bracket_cols, "slot", rounds_of.alias("_r")).select(
-        *partner("own", F.col("slot"), F.col("slot"), F.col("_r"), F.lit(1.0))
+    keys = [f"{name} {field.schema[name].dataType.simpleString()}" for name in bracket_cols]
+    team = field.schema["team_id"].dataType.simpleString()
+
+    def play(teams: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+        teams = teams.sort_values("slot")
+        size = len(teams)
+        if size & (size - 1):
+            raise ValueError(f"bracket size is not a power of two: {size}")
+        wins = np.zeros((size, size))
+        a, b, p = pairs["slot_a"].to_numpy(), pairs["slot_b"].to_numpy(), pairs["p_a"].to_numpy(dtype=float)
+        wins[a, b], wins[b, a] = p, 1 - p
+        slots = np.arange(size)
+        reach, rounds = np.ones(size), []
+        for r in range(1, size.bit_length()):
+            half = slots >> (r - 1)
+            meets = half[:, None] ^ 1 == half[None, :]
+            reach = reach * (np.where(meets, wins, 0.0) @ reach)
+            rounds.append(teams.assign(round=r, size=size, p=reach))
+        return pd.concat(rounds) if rounds else teams.head(0).assign(round=0, size=size, p=0.0)
+
+    slots = field.select(*bracket_cols, F.col("slot").cast("int").alias("slot"), "team_id")
+    same = [f"_{name}" for name in bracket_cols]  # names of their own, as both inputs may come from one field
+    matchups = probabilities.select(*[F.col(c).alias(n) for c, n in zip(bracket_cols, same)], "slot_a", "slot_b", "p_a")
+    played = (
+        slots.groupBy(*bracket_cols)
+        .cogroup(matchups.groupBy(*same))
+        .applyInPandas(play, ", ".join([*keys, "slot int", f"team_id {team}", "round int", "size int", "p double"]))
     )
-    carry = checked.select(*partner("carry", F.col("slot"), F.col("slot"), F.lit(None).cast("int"), F.lit(1.0)))
-    directed = probabilities.select(
+    return played.select(
         *bracket_cols,
         "round",
-        F.inline(
-            F.array(
-                F.struct(F.col("slot_a").alias("i"), F.col("slot_b").alias("j"), F.col("p_a").alias("w")),
-                F.struct(F.col("slot_b").alias("i"), F.col("slot_a").alias("j"), (1.0 - F.col("p_a")).alias("w")),
-            )
-        ),
-    ).select(*partner("opp", F.col("i"), F.col("j"), F.col("round"), F.col("w")))
-    steps = own.unionByName(directed).unionByName(carry)
-
-    acc = checked.select(
-        *bracket_cols, F.col("slot").alias("j"), F.lit(0).alias("acc_round"), F.lit(1.0).alias("reach"), "team_id", "size"
-    )
-    for r in range(1, max_rounds + 1):
-        this_round = (F.col("kind") == "carry") | (
-            (F.col("round") == r) & (F.col("acc_round") == r - 1)
-        )
-        joined = acc.join(steps.where((F.col("kind") == "carry") | (F.col("round") == r)), [*bracket_cols, "j"]).where(this_round)
-        is_carry = F.col("kind") == "carry"
-        value = F.col("reach") * F.col("w")
-        out_round = F.when(is_carry, F.col("acc_round")).otherwise(F.lit(r))
-        grouped = joined.groupBy(*bracket_cols, F.col("i").alias("j"), out_round.alias("acc_round")).agg(
-            F.max(F.when(is_carry, value)).alias("_carried"),
-            F.max(F.when(F.col("kind") == "own", value)).alias("_own"),
-            F.sum(F.when(F.col("kind") == "opp", value)).alias("_opp"),
-            F.max(F.when(is_carry | (F.col("kind") == "own"), F.col("team_id"))).alias("team_id"),
-            F.max(F.when(is_carry | (F.col("kind") == "own"), F.col("size"))).alias("size"),
-        )
-        acc = grouped.select(
-            *bracket_cols,
-            "j",
-            "acc_round",
-            F.coalesce(F.col("_carried"), F.col("_own") * F.col("_opp")).alias("reach"),
-            "team_id",
-            "size",
-        )
-
-    return acc.where(F.col("acc_round") > 0).select(
-        *bracket_cols,
-        F.col("acc_round").cast("int").alias("round"),
-        round_label(teams_left(F.col("size"), F.col("acc_round"))).alias("round_label"),
-        F.col("j").cast("int").alias("slot"),
+        round_label(teams_left(F.col("size"), F.col("round"))).alias("round_label"),
+        "slot",
         "team_id",
-        F.col("reach").alias("p"),
+        "p",
     )
 
 
@@ -191,7 +149,7 @@ def round_of_day(day: Column) -> Column:
     return expr
 
 
-def advancement_counts(tourney: DataFrame, seeds: DataFrame, field_size: int = MAX_FIELD) -> DataFrame:
+def advancement_counts(tourney: DataFrame, seeds: DataFrame, field_size: int = TOURNAMENT_FIELD) -> DataFrame:
     """How often each team won a game of each knockout round, per league.
 
     ``runs`` counts the seasons with outcomes in the league and ``share`` is
@@ -261,7 +219,7 @@ def odds_backtest(odds: DataFrame, tourney: DataFrame, bracket_cols: list[str])
     played = won.select("season").distinct()
     outcomes = won.distinct().withColumn("reached", F.lit(1))
     scored = (
-        odds.join(played, "season", "left_semi")
+        odds.join(F.broadcast(played), "season", "left_semi")  # a row for each season
         .join(outcomes, ["season", "team_id", "round"], "left")
         .withColumn("y", F.coalesce(F.col("reached"), F.lit(0)))
     )

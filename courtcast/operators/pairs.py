@@ -74,7 +74,7 @@ def matchup_features(tourney: DataFrame, profiles: DataFrame) -> DataFrame:
     """Eleven team-A-minus-team-B profile differences per mirrored row.
 
     Games whose two teams both have a profile are joined once, winner first;
-    the loser-first mirror is the exact negation, so the profile joins read
+    the loser-first mirror takes the same difference the other way round, so the profile joins read
     each game once rather than twice.
     """
     games = tourney.select(
@@ -101,6 +101,6 @@ def matchup_features(tourney: DataFrame, profiles: DataFrame) -> DataFrame:
         F.col("team_l").alias("team_a"),
         F.col("team_w").alias("team_b"),
         F.lit(0).alias("target"),
-        *[(-diffs[f]).alias(f"{f}_diff") for f in FEATURES],
+        *[(F.col(f"{f}_l") - F.col(f"{f}_w")).alias(f"{f}_diff") for f in FEATURES],
     )
     return joined.select(F.inline(F.array(win, loss))).select(*PAIR_COLUMNS, *DIFF_COLUMNS)

@@ -35,7 +35,8 @@ def exact_medians(df: DataFrame, columns: list[str], name_col: str = "feature")
     values = long_values(df, columns, name_col)
     numbered = positions(values, [name_col], [F.col("value").asc()], name="_pos")
     counts = numbered.groupBy(name_col).agg(F.max("_pos").alias("_n"))
-    middle = numbered.join(counts, name_col).where(
+    # ``counts`` has one row per column, so the values stay where the sort put them.
+    middle = numbered.join(F.broadcast(counts), name_col).where(
         (F.col("_pos") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_pos") == F.floor(F.col("_n") / 2) + 1)
     )
     medians = middle.groupBy(name_col).agg(F.avg("value").alias("median"))

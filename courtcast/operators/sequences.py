@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtcast.operators.ordering import positions
 from courtcast.operators.pairs import game_id
 
 N_GAMES = 15
@@ -36,21 +35,9 @@ def _latest_first() -> list[Column]:
 
 
 def ordered_team_games(scores: DataFrame) -> DataFrame:
-    """Number each team-season's games 1..n in play order.
-
-    Uses the distributed numbering, so a team-season with a huge number of
-    reports is spread over many tasks instead of one window partition.
-    """
-    numbered = positions(scores, KEY, _play_order(), name="game_index")
-    return numbered.select(
-        *KEY,
-        F.col("game_index").cast("int").alias("game_index"),
-        "day_num",
-        "pts",
-        "opp_pts",
-        "pt_diff",
-        "win",
-    )
+    """Number each team-season's games 1..n in play order; a team plays a few dozen games a season."""
+    index = F.row_number().over(Window.partitionBy(*KEY).orderBy(*_play_order()))
+    return scores.select(*KEY, index.cast("int").alias("game_index"), "day_num", "pts", "opp_pts", "pt_diff", "win")
 
 
 def recent_games(scores: DataFrame, n_games: int = N_GAMES) -> DataFrame:

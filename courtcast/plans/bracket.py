@@ -102,7 +102,7 @@ def standin_bracket_odds(spark: SparkSession, data_dir: str, size: int = 64) ->
     numbered = positions(profiles, ["season"], [F.col("team_id").asc()], name="_n")
     per_season = numbered.groupBy(F.col("season").alias("_season")).agg(F.count(F.lit(1)).alias("_total"))
     field = (
-        numbered.join(per_season, numbered["season"] == per_season["_season"])
+        numbered.join(F.broadcast(per_season), numbered["season"] == per_season["_season"])
         .where(F.floor((F.col("_n") - 1) / size) < F.floor(F.col("_total") / size))
         .select(
             "season",
@@ -114,7 +114,7 @@ def standin_bracket_odds(spark: SparkSession, data_dir: str, size: int = 64) ->
         )
     )
     field = materialize(field)
-    pairs = bracket_ops.bracket_pairs(field.drop("seed", "rank"), STANDIN_BRACKET, max_field=size)
+    pairs = bracket_ops.bracket_pairs(field.drop("seed", "rank"), STANDIN_BRACKET)
     a = field.select(*STANDIN_BRACKET, F.col("slot").alias("slot_a"), F.col("seed").alias("seed_a"), F.col("rank").alias("rank_a"))
     b = field.select(*STANDIN_BRACKET, F.col("slot").alias("slot_b"), F.col("seed").alias("seed_b"), F.col("rank").alias("rank_b"))
     probs = (

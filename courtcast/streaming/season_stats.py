@@ -8,11 +8,11 @@ rebuild.
 * :func:`start_stream` is a Structured Streaming job: a file-stream source
   with a declared schema, a stateful aggregation by (season, team) with no
   watermark (so no report is ever too late), and a ``foreachBatch`` sink that
-  appends the full state after every micro-batch as a new snapshot
-  (``batch=<id>/attempt=<uuid>``); nothing is ever deleted or overwritten.
+  writes the state of the team-seasons that a micro-batch changed; nothing is
+  ever deleted or overwritten.
   The checkpoint holds the source offsets and the aggregation state, so a
   stopped job restarts where it left off, counting no row twice; a replayed
-  batch appends an identical snapshot under a new attempt.
+  batch writes the same rows again.
 * :func:`merge_reports` is the batch counterpart: it merges a set of later
   reports into a written state table by (season, team_id).
 """
@@ -20,6 +20,7 @@ rebuild.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +30,21 @@ from courtcast.operators.results import finalize_season_stats, merge_season_sums
 from courtcast.sources.tables import SCHEMAS, select_declared
 
 
-def games_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Game reports from Parquet files landing in ``source_dir``, with the declared schema."""
+FILES_PER_BATCH = 100
+STATE_KEY = ["season", "team_id"]
+
+
+def games_stream(
+    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Game reports from Parquet files landing in ``source_dir``, with the declared schema.
+
+    ``file_glob`` may match files or folders of part files.
+    """
     raw = (
         spark.readStream.schema(SCHEMAS["games"])
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+        .parquet(f"{source_dir.rstrip('/')}/{{{file_glob}}}")  # braces, as a plain name may only be a folder's
     )
     return select_declared(raw, "games")
 
@@ -46,7 +55,7 @@ def start_stream(
     result_path: str,
     checkpoint_path: str,
     file_glob: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the streaming job; the result table at ``result_path`` holds the state sums.
@@ -57,13 +66,15 @@ def start_stream(
     sums = season_sums(team_games(games_stream(spark, source_dir, file_glob, files_per_batch)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the full state each batch; each snapshot
-        # lands in its own new partition folder.
-        snapshot = batch.withColumn("batch", F.lit(batch_id)).withColumn("attempt", F.lit(uuid.uuid4().hex))
-        snapshot.write.mode("append").partitionBy("batch", "attempt").parquet(result_path)
+        # The changed team-seasons go to a folder of their own; the row in the list of changes is
+        # written last, so a folder that a failure cut short is never read.
+        folder = f"changes/{batch_id}-{uuid.uuid4().hex}"
+        batch.write.parquet(f"{result_path}/{folder}")
+        done = spark.createDataFrame([(batch_id, folder)], "batch long, folder string")
+        done.coalesce(1).write.mode("append").parquet(f"{result_path}/done")
 
     writer = (
-        sums.writeStream.outputMode("complete")
+        sums.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_path)
     )
@@ -71,23 +82,24 @@ def start_stream(
     return writer.start()
 
 
-def latest_snapshot(spark: SparkSession, result_path: str) -> DataFrame:
-    """The state sums of the latest batch's complete snapshot.
+def current_sums(spark: SparkSession, result_path: str) -> DataFrame:
+    """The state sums of every team-season after the last complete batch.
 
-    A batch replayed after a failure appends an identical snapshot under a new
-    attempt; an attempt cut short by a failure holds fewer rows, so the
-    attempt with the most rows is the complete one.
+    A batch replayed after a failure leaves the same rows twice, which changes nothing.
     """
-    snapshots = spark.read.parquet(result_path)
-    last = snapshots.agg(F.max("batch")).first()[0]
-    of_last = snapshots.where(F.col("batch") == last)
-    attempts = of_last.groupBy("attempt").count().orderBy(F.desc("count"), "attempt").first()
-    return of_last.where(F.col("attempt") == attempts["attempt"]).drop("batch", "attempt")
+    done = spark.read.parquet(f"{result_path}/done").groupBy("batch").agg(F.min("folder").alias("folder")).collect()
+    parts = [
+        spark.read.parquet(f"{result_path}/{row.folder}").withColumn("batch", F.lit(row.batch)) for row in done
+    ]
+    changes = reduce(DataFrame.unionByName, parts)
+    values = [c for c in changes.columns if c not in (*STATE_KEY, "batch")]
+    latest = changes.groupBy(*STATE_KEY).agg(F.max_by(F.struct(*values), "batch").alias("_latest"))
+    return latest.select(*STATE_KEY, "_latest.*").select([c for c in changes.columns if c != "batch"])
 
 
 def read_result(spark: SparkSession, result_path: str) -> DataFrame:
     """The current season statistics from a streaming job's result folder."""
-    return finalize_season_stats(latest_snapshot(spark, result_path))
+    return finalize_season_stats(current_sums(spark, result_path))
 
 
 def write_state(games: DataFrame, state_path: str) -> None:

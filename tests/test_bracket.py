@@ -177,3 +177,12 @@ def test_small_bracket_round_labels(spark):
     odds = ops.advancement_odds(_field(spark, n), _probs(spark, p), ["b"])
     labels = {r.round: r.round_label for r in odds.collect()}
     assert labels == {1: "Final Four", 2: "Championship", 3: "Champion"}
+
+
+def test_a_field_of_128_plays_seven_rounds(spark):
+    field = spark.range(128).select(F.lit(1).alias("season"), F.col("id").cast("int").alias("slot"), F.col("id").alias("team_id"))
+    pairs = ops.bracket_pairs(field, ["season"])
+    assert pairs.count() == 128 * 127 // 2
+    odds = ops.advancement_odds(field, pairs.withColumn("p_a", F.lit(0.75)), ["season"])
+    sums = {r["round"]: r["total"] for r in odds.groupBy("round").agg(F.sum("p").alias("total")).collect()}
+    assert sums == pytest.approx({r: 128 / 2**r for r in range(1, 8)})

@@ -89,3 +89,21 @@ def test_jobs_run_on_csv_copies(spark):
     from_csv = spark_rows(build_profiles(csv_tables))
     from_parquet = spark_rows(build_profiles(open_tables(spark, odd)))
     assert_frames_match(from_csv, from_parquet, STATS_KEY, tol=1e-12)
+
+
+def test_stream_reads_a_folder_of_part_files(spark):
+    odd = _odd_dir()
+    work = tempfile.mkdtemp(prefix="streamparts-", dir="/tmp")
+    spark.read.parquet(f"{odd}/games.parquet").repartition(3).write.parquet(f"{work}/games.parquet")
+    assert_frames_match(spark_rows(streams.season_stats_stream(spark, work)), duck(odd, SEASON_STATS_SQL), STATS_KEY)
+
+
+def test_stream_result_leaves_out_a_batch_cut_short(spark):
+    odd, result = _odd_dir(), tempfile.mkdtemp(prefix="streamcut-", dir="/tmp") + "/result"
+    streams.season_stats_stream(spark, odd, result)
+    # Made up: part of a later batch, as a failure in its middle would leave it.
+    folder = spark.read.parquet(f"{result}/done").first().folder
+    spark.read.parquet(f"{result}/{folder}").limit(10).write.parquet(f"{result}/changes/9-cut")
+    from courtcast.streaming.season_stats import read_result
+
+    assert_frames_match(spark_rows(read_result(spark, result)), duck(odd, SEASON_STATS_SQL), STATS_KEY)
