@@ -80,8 +80,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url", otherwise:
     best = (
         possible.join(entries, "key")
         .groupBy("host", "path")
-        .agg(F.max(F.struct("priority", F.length("key").alias("length"), "verdict", "key")).alias("best"))
+        .agg(F.max(F.struct("priority", F.length("key").alias("length"), "verdict", "key")).alias("_best"))
     )
     return located.join(best, ["host", "path"], "left").select(
-        *kept, "host", "path", F.col("best.key").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict")
+        *kept, "host", "path", F.col("_best.key").alias("rule"), F.coalesce("_best.verdict", F.lit(otherwise)).alias("verdict")
     )
