@@ -88,8 +88,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: counts by kind, a digest of the spans that fixed patterns find, and all spans."""
     docs = secret_scan.with_secrets(table(spark, data_dir, "documents").select("doc_id", "text"))
     found = F.col("secrets")
+    kinds = F.transform(found, lambda s: s["kind"])
     counts = [
-        F.size(F.filter(found, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
         for kind in ("assign", "access", "hex")
     ]
     fixed = F.filter(found, lambda s: s["kind"] != "novel")
