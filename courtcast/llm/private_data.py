@@ -40,8 +40,10 @@ SYLLABLES = {
 GENDER_OF = {name.lower(): gender for (gender, _), names in GIVEN_NAMES.items() for name in names}
 
 _CAPITALISED = r"[^\W\d_a-zа-яα-ω][^\W\d_]+"
+_WRITTEN_TITLES = [title + dot for title in sorted(TITLES, key=len, reverse=True) for dot in (r"\.", "")]
 _NAMES = re.compile(
-    rf"(?:(?:{'|'.join(sorted(TITLES, key=len, reverse=True))})\.?|(?P<given>{'|'.join(n for g in GIVEN_NAMES.values() for n in g)}))"
+    # One flat list of plain words lets the search skip to their first letters.
+    rf"(?P<first>{'|'.join([*_WRITTEN_TITLES, *(n for g in GIVEN_NAMES.values() for n in g)])})"
     rf" (?P<next>{_CAPITALISED})(?: (?P<last>{_CAPITALISED}))?"
 )
 _DOMAIN = re.compile(r"@[\w-]+(?:\.[\w-]+)+")
@@ -77,7 +79,7 @@ def find_private(text: str) -> list[Mention]:
     for m in _NAMES.finditer(text):
         if m.start() and text[m.start() - 1].isalnum():
             continue
-        given = "given" if m["given"] else "next" if m["last"] and m["next"].lower() in GENDER_OF else None
+        given = "first" if m["first"].lower() in GENDER_OF else "next" if m["last"] and m["next"].lower() in GENDER_OF else None
         family = "last" if given == "next" else "next"
         if given:
             found.append(Mention(*m.span(given), GENDER_OF[m[given].lower()], m[given].lower()))
