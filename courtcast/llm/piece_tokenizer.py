@@ -13,7 +13,8 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +31,20 @@ BYTE_WEIGHT = 1000.0  # a byte arc is taken only where no piece fits
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
+class Known(dict):
+    """Results by text, each computed when first asked for; starts anew when full."""
+
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, text: str) -> bytes:
+        if len(self) >= KNOWN:
+            self.clear()
+        result = self[text] = self._compute(text)
+        return result
+
+
 class PieceTransducer:
     """The compiled model: pieces, byte fallback and, for BPE, which pieces may follow each other."""
 
@@ -38,14 +53,14 @@ class PieceTransducer:
         self.ids = {piece: i for i, piece in enumerate(pieces) if piece}
         self.score_of = {piece: scores[i] for piece, i in self.ids.items()}
         self.byte_ids, self.merges = byte_ids, merges
-        self.longest = max(map(len, self.ids), default=1)
+        self.beginnings = {piece[:i] for piece in self.ids for i in range(1, len(piece) + 1)}
         self.spelled = [piece.encode() for piece in pieces]
         for byte, i in byte_ids.items():
             self.spelled[i] = bytes([byte])
         self.inner = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self._follows: dict[tuple[str, str], bool] = {}
-        self._parts: dict[str, bytes] = {}
-        self._units: dict[str, bytes] = {}
+        self._parts = Known(self._part)
+        self._words = Known(self._word)
 
     @classmethod
     def from_file(cls, path: str) -> PieceTransducer:
@@ -87,71 +102,90 @@ class PieceTransducer:
                 joins[at] = score(parts[at] + parts[at + 1], -math.inf)
         return len(parts) == 1 + bool(before)
 
-    def _weight(self, before: str, piece: str) -> float:
-        """Of the arc for ``piece`` behind ``before``."""
-        if not self.merges:
-            return -self.score_of.get(piece, -BYTE_WEIGHT)
+    def _may_follow(self, before: str, piece: str) -> bool:
+        """Whether the arc for ``piece`` behind ``before`` has a finite weight in a merge-based model."""
         if before and before[-1] + piece[0] not in self.inner:
             before = ""
-        return 0.0 if self._valid(before, piece) else math.inf
-
-    def _valid(self, before: str, piece: str) -> bool:
         valid = self._follows.get((before, piece))
         if valid is None:
             if len(self._follows) >= 2 * KNOWN:
                 self._follows.clear()
-            valid = self.merges_into(before, piece)
-            self._follows[before, piece] = valid
+            valid = self._follows[before, piece] = self.merges_into(before, piece)
         return valid
 
+    def arcs(self, text: str, start: int) -> list[tuple[int, str]]:
+        """The arcs that leave a place in the text, as (place, piece), shortest first."""
+        found, end, piece = [], start + 1, text[start]
+        found.append((start, piece))
+        while end < len(text):
+            end += 1
+            piece = text[start:end]
+            if piece not in self.beginnings:
+                break
+            if piece in self.ids:
+                found.append((start, piece))
+        return found
+
     def shortest_path(self, text: str) -> list[str]:
         """The pieces along the path of least weight from the text's start to its end."""
-        weights, last = [0.0] + [math.inf] * len(text), [""] * (len(text) + 1)
-        for start in range(len(text)):
-            if weights[start] == math.inf:
-                continue
-            for end in range(start + 1, min(start + self.longest, len(text)) + 1):
-                if weights[end] <= weights[start]:
-                    continue  # no arc weighs less than nothing
-                piece = text[start:end]
-                if piece in self.ids or end == start + 1:
-                    weight = weights[start] + self._weight(last[start], piece)
-                    if weight < weights[end]:
-                        weights[end], last[end] = weight, piece
+        last = self._finite_path(text) if self.merges else self._lightest_path(text)
         path, end = [], len(text)
         while end:
             path.append(last[end])
             end -= len(last[end])
         return path[::-1]
 
+    def _finite_path(self, text: str) -> list[str]:
+        """Where all finite weights are zero, the first path found is the shortest: longest arcs go first.
+
+        Only one finite path leads to any place, so a place reached once needs no second look.
+        """
+        last = [""] * (len(text) + 1)
+        arcs = self.arcs(text, 0) if text else []
+        while not last[-1] and arcs:
+            start, piece = arcs.pop()
+            end = start + len(piece)
+            if not last[end] and self._may_follow(last[start], piece):
+                last[end] = piece
+                if end < len(text):
+                    arcs += self.arcs(text, end)
+        return last
+
+    def _lightest_path(self, text: str) -> list[str]:
+        """The last piece of the lightest path to every place."""
+        weights, last = [0.0] + [math.inf] * len(text), [""] * (len(text) + 1)
+        for start in range(len(text)):
+            for _, piece in self.arcs(text, start):
+                end, weight = start + len(piece), weights[start] - self.score_of.get(piece, -BYTE_WEIGHT)
+                if weight < weights[end]:
+                    weights[end], last[end] = weight, piece
+        return last
+
     def _part(self, text: str) -> bytes:
-        ids = self._parts.get(text)
-        if ids is None:
-            if len(self._parts) >= KNOWN:
-                self._parts.clear()
-            found: list[int] = []
-            for piece in self.shortest_path(text):
-                known = self.ids.get(piece)
-                found += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
-            ids = self._parts[text] = np.array(found, dtype="<i4").tobytes()
-        return ids
+        found: list[int] = []
+        for piece in self.shortest_path(text):
+            known = self.ids.get(piece)
+            found += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
+        return array("i", found).tobytes()
 
     def _unit(self, unit: str) -> bytes:
         """A word with the spaces before it. It is cut where no piece holds the two characters around the cut."""
-        ids = self._units.get(unit)
-        if ids is None:
-            if len(self._units) >= KNOWN:
-                self._units.clear()
-            cuts = [0, *(i for i in range(1, len(unit)) if unit[i - 1 : i + 1] not in self.inner), len(unit)]
-            ids = self._units[unit] = b"".join(self._part(unit[a:b]) for a, b in zip(cuts, cuts[1:]))
-        return ids
+        cuts = [i for i in range(1, len(unit)) if unit[i - 1 : i + 1] not in self.inner]
+        return b"".join([self._parts[unit[a:b]] for a, b in zip([0, *cuts], [*cuts, len(unit)])])
+
+    def _word(self, word: str) -> bytes:
+        """What lies between two spaces, with the first of them."""
+        return b"".join(map(self._unit, _UNITS.findall(SPACE + word)))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; none for an empty one."""
         if not text:
             return np.empty(0, dtype="<i4")
-        units = _UNITS.findall(SPACE + text.replace(" ", SPACE))
-        return np.frombuffer(b"".join(map(self._unit, units)), dtype="<i4")
+        if text[0] == " " or "  " in text or SPACE in text:  # several spaces may be one piece
+            found = map(self._unit, _UNITS.findall(SPACE + text.replace(" ", SPACE)))
+        else:
+            found = map(self._words.__getitem__, text.split(" "))
+        return np.frombuffer(b"".join(found), dtype="<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.spelled.__getitem__, ids.tolist())).decode(errors="replace")
