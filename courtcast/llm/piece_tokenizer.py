@@ -26,22 +26,31 @@ from courtcast.llm.shipping import ship_package
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-KNOWN = 400_000
+KNOWN = 150_000  # entries of a table; a worker process holds a few such tables
 BYTE_WEIGHT = 1000.0  # a byte arc is taken only where no piece fits
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
 class Known(dict):
-    """Results by text, each computed when first asked for; starts anew when full."""
+    """Results by text, each computed when first asked for.
+
+    A full table is set aside and a new one begun. What is asked for again moves over to it, and the
+    rest goes when that one is full: frequent words stay, and words seen once don't pile up.
+    """
 
     def __init__(self, compute: Callable[[str], bytes]) -> None:
         super().__init__()
         self._compute = compute
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
+        result = self._older.get(text)
+        if result is None:
+            result = self._compute(text)
         if len(self) >= KNOWN:
+            self._older = dict(self)
             self.clear()
-        result = self[text] = self._compute(text)
+        self[text] = result
         return result
 
 
@@ -53,7 +62,8 @@ class PieceTransducer:
         self.ids = {piece: i for i, piece in enumerate(pieces) if piece}
         self.score_of = {piece: scores[i] for piece, i in self.ids.items()}
         self.byte_ids, self.merges = byte_ids, merges
-        self.beginnings = {piece[:i] for piece in self.ids for i in range(1, len(piece) + 1)}
+        # The states: every beginning of a piece, and whether it is one.
+        self.is_piece = {piece[:i]: False for piece in self.ids for i in range(1, len(piece))} | dict.fromkeys(self.ids, True)
         self.spelled = [piece.encode() for piece in pieces]
         for byte, i in byte_ids.items():
             self.spelled[i] = bytes([byte])
@@ -104,28 +114,11 @@ class PieceTransducer:
 
     def _may_follow(self, before: str, piece: str) -> bool:
         """Whether the arc for ``piece`` behind ``before`` has a finite weight in a merge-based model."""
-        if before and before[-1] + piece[0] not in self.inner:
-            before = ""
-        valid = self._follows.get((before, piece))
-        if valid is None:
-            if len(self._follows) >= 2 * KNOWN:
-                self._follows.clear()
-            valid = self._follows[before, piece] = self.merges_into(before, piece)
+        if len(self._follows) >= 2 * KNOWN:
+            self._follows.clear()
+        valid = self._follows[before, piece] = self.merges_into(before, piece)
         return valid
 
-    def arcs(self, text: str, start: int) -> list[tuple[int, str]]:
-        """The arcs that leave a place in the text, as (place, piece), shortest first."""
-        found, end, piece = [], start + 1, text[start]
-        found.append((start, piece))
-        while end < len(text):
-            end += 1
-            piece = text[start:end]
-            if piece not in self.beginnings:
-                break
-            if piece in self.ids:
-                found.append((start, piece))
-        return found
-
     def shortest_path(self, text: str) -> list[str]:
         """The pieces along the path of least weight from the text's start to its end."""
         last = self._finite_path(text) if self.merges else self._lightest_path(text)
@@ -140,25 +133,43 @@ class PieceTransducer:
 
         Only one finite path leads to any place, so a place reached once needs no second look.
         """
-        last = [""] * (len(text) + 1)
-        arcs = self.arcs(text, 0) if text else []
-        while not last[-1] and arcs:
-            start, piece = arcs.pop()
-            end = start + len(piece)
-            if not last[end] and self._may_follow(last[start], piece):
-                last[end] = piece
-                if end < len(text):
-                    arcs += self.arcs(text, end)
+        size, start, waiting = len(text), 0, []
+        last = [""] * (size + 1)
+        is_piece, inner, follows = self.is_piece, self.inner, self._follows
+        while start < size:
+            waiting.append((start, text[start]))
+            for end in range(start + 2, size + 1):
+                piece = text[start:end]
+                whole = is_piece.get(piece)
+                if whole:
+                    waiting.append((start, piece))
+                elif whole is None:
+                    break
+            while waiting:
+                at, piece = waiting.pop()
+                start = at + len(piece)
+                if last[start]:
+                    continue
+                before = last[at]
+                pair = (before, piece) if before and before[-1] + piece[0] in inner else ("", piece)
+                valid = follows.get(pair)
+                if self._may_follow(*pair) if valid is None else valid:
+                    last[start] = piece
+                    break
         return last
 
     def _lightest_path(self, text: str) -> list[str]:
         """The last piece of the lightest path to every place."""
         weights, last = [0.0] + [math.inf] * len(text), [""] * (len(text) + 1)
         for start in range(len(text)):
-            for _, piece in self.arcs(text, start):
-                end, weight = start + len(piece), weights[start] - self.score_of.get(piece, -BYTE_WEIGHT)
-                if weight < weights[end]:
-                    weights[end], last[end] = weight, piece
+            for end in range(start + 1, len(text) + 1):
+                piece = text[start:end]
+                if end > start + 1 and piece not in self.is_piece:
+                    break
+                if end == start + 1 or self.is_piece[piece]:
+                    weight = weights[start] - self.score_of.get(piece, -BYTE_WEIGHT)
+                    if weight < weights[end]:
+                        weights[end], last[end] = weight, piece
         return last
 
     def _part(self, text: str) -> bytes:
