@@ -97,3 +97,30 @@ def calibration(scored: DataFrame, group_cols: list[str], buckets: int = 10) ->
             "win_share",
         )
     )
+
+
+def ranking_system_accuracy(tourney_games: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Per season and rating system, how often the team that it ranked better won a tournament game.
+
+    Counts the games whose teams the system ranks differently; ``coverage`` is their share of the
+    season's games. The seasons' totals have one row per season and are broadcast.
+    """
+    games = tourney_games.select(F.col("Season").alias("season"), F.col("WTeamID").alias("winner"), F.col("LTeamID").alias("loser"))
+    winners = ranks.select("season", "system_name", F.col("team_id").alias("winner"), F.col("rank").alias("winner_rank"))
+    losers = ranks.select("season", "system_name", F.col("team_id").alias("loser"), F.col("rank").alias("loser_rank"))
+    judged = (
+        games.join(winners, ["season", "winner"])
+        .join(losers, ["season", "system_name", "loser"])
+        .where("winner_rank != loser_rank")
+        .groupBy("season", "system_name")
+        .agg(F.count("*").alias("n_games"), F.count_if(F.col("winner_rank") < F.col("loser_rank")).alias("correct"))
+    )
+    totals = games.groupBy("season").agg(F.count("*").alias("n_played"))
+    return judged.join(F.broadcast(totals), "season").select(
+        "season",
+        "system_name",
+        "n_games",
+        "correct",
+        (F.col("correct") / F.col("n_games")).alias("accuracy"),
+        (F.col("n_games") / F.col("n_played")).alias("coverage"),
+    )

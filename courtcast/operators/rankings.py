@@ -45,3 +45,17 @@ def ranking_snapshot(
     return picked.groupBy(F.col("Season").alias("season"), F.col("TeamID").alias("team_id")).agg(
         F.max("OrdinalRank").alias("rank")
     )
+
+
+def pre_tournament_ranks(rankings: DataFrame, last_day: int = SNAPSHOT_DAY) -> DataFrame:
+    """Each system's latest rank of every team up to ``last_day``; the lowest if that day holds several.
+
+    Null ranks are ignored. System names are compared, and returned, in upper case without outer spaces.
+    """
+    ranked = _snake(rankings.where((F.col("RankingDayNum") <= last_day) & F.col("OrdinalRank").isNotNull()))
+    latest = F.max(F.struct("ranking_day_num", (-F.col("ordinal_rank")).alias("closeness")))
+    return (
+        ranked.groupBy("season", F.upper(F.trim("system_name")).alias("system_name"), "team_id")
+        .agg(latest.alias("latest"))
+        .select("season", "system_name", "team_id", (-F.col("latest.closeness")).alias("rank"))
+    )

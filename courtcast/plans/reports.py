@@ -1,4 +1,4 @@
-"""Report jobs: tournament upsets by seed gap and conference strength over time."""
+"""Report jobs: tournament upsets by seed gap, conference strength over time and accuracy of rating systems."""
 
 from __future__ import annotations
 
@@ -25,6 +25,12 @@ def conference_strength_history(spark: SparkSession, data_dir: str) -> DataFrame
     return conf_ops.conference_strength_history(conf_ops.conference_members_ranked(tables.conferences, consensus))
 
 
+def ranking_system_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and rating system, how often the team it ranked better before the tournament won."""
+    tables = open_tables(spark, data_dir)
+    return metric_ops.ranking_system_accuracy(tables.tourney_games, rank_ops.pre_tournament_ranks(tables.rankings))
+
+
 UPSET_RATES_SQL = f"""
 WITH s AS ({PARSED_SEEDS_SQL}),
 g AS (
@@ -50,3 +56,25 @@ SELECT *, conf_strength_index - LAG(conf_strength_index) OVER (PARTITION BY conf
        AS strength_change
 FROM p
 """
+
+RANKING_SYSTEM_ACCURACY_SQL = """
+WITH named AS (
+  SELECT Season, upper(trim(SystemName)) AS system_name, TeamID, RankingDayNum, OrdinalRank
+  FROM rankings WHERE RankingDayNum <= 133 AND OrdinalRank IS NOT NULL
+),
+r AS (
+  SELECT * FROM named
+  QUALIFY row_number() OVER (PARTITION BY Season, system_name, TeamID ORDER BY RankingDayNum DESC, OrdinalRank) = 1
+),
+n AS (SELECT Season, COUNT(*) AS n_played FROM tourney_games GROUP BY Season)
+SELECT t.Season AS season, w.system_name, COUNT(*)::BIGINT AS n_games,
+       COUNT(*) FILTER (w.OrdinalRank < l.OrdinalRank)::BIGINT AS correct,
+       COUNT(*) FILTER (w.OrdinalRank < l.OrdinalRank)::DOUBLE / COUNT(*) AS accuracy,
+       COUNT(*)::DOUBLE / any_value(n_played) AS coverage
+FROM tourney_games t
+JOIN r w ON w.Season = t.Season AND w.TeamID = t.WTeamID
+JOIN r l ON l.Season = t.Season AND l.TeamID = t.LTeamID AND l.system_name = w.system_name
+JOIN n ON n.Season = t.Season
+WHERE w.OrdinalRank <> l.OrdinalRank
+GROUP BY t.Season, w.system_name
+"""

@@ -10,6 +10,7 @@ from tests.conftest import assert_frames_match, duck, spark_rows
 CASES = [
     ("upset_rates", jobs.upset_rates, jobs.UPSET_RATES_SQL, ["season", "seed_gap"]),
     ("conference_strength_history", jobs.conference_strength_history, jobs.CONFERENCE_STRENGTH_HISTORY_SQL, ["conf_abbrev", "season"]),
+    ("ranking_system_accuracy", jobs.ranking_system_accuracy, jobs.RANKING_SYSTEM_ACCURACY_SQL, ["season", "system_name"]),
 ]
 
 
