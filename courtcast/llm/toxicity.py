@@ -1,19 +1,21 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-The vocabulary holds the words, and beginnings of words, that a bounded labelled sample shows to be
-typical of toxic texts. Labelled examples that contain any of them are kept in an inverted index
-whose postings lie in blocks with their largest weight. A search visits blocks in the order of their
-bounds and stops when no further block can hold a nearer example, so its result is exact. Neighbours
-vote by distance, and the votes are calibrated on the examples themselves, each left out in turn.
+The vectors hold every word of the text. Beginnings of words that a bounded labelled sample shows to be
+typical of toxic texts are terms too. A term weighs more the more its texts differ from the rest in their
+share of toxic ones, so a few insults aren't lost among ordinary words. Each text is compared with every
+labelled example that shares a term with it. Neighbours vote by distance, and the votes are calibrated
+on the examples themselves, each left out in turn.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,106 +25,152 @@ from courtcast.llm.texts import Words, text_blocks
 from courtcast.session import materialize
 
 SAMPLE_SIZE = 20_000
-VOCABULARY_SIZE = 2048
+MAX_BEGINNINGS = 2048
 MIN_CHI_SQUARE = 20.0
 MIN_ODDS = 8.0
 NEIGHBOURS = 15
 BEGINNINGS = (5, 6, 8)  # bytes
-BLOCK_ROWS = 32
+FREQUENT = 1 / 16  # share of examples from which a term's weights lie in a dense table
+BATCH_ROWS = 64
+BATCH_POSTINGS = 1 << 21
 
 
-def text_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of every word, and of the beginnings of longer words."""
+def beginnings(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of the beginnings of longer words."""
+    found = [(row, term + np.uint64(size)) for size in BEGINNINGS for row, term in [words.beginnings(size)]]
+    return np.concatenate([row for row, _ in found]), np.concatenate([term for _, term in found]).view(np.int64)
+
+
+def text_terms(data: np.ndarray, offsets: np.ndarray, typical: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash and count of every distinct word, and of the beginnings that ``typical`` lists, by row."""
     words = Words(data, offsets)
-    rows, terms = [words.row], [words.hashes]
-    for size in BEGINNINGS:
-        row, term = words.beginnings(size)
-        rows.append(row)
-        terms.append(term + np.uint64(size))
-    return np.concatenate(rows), np.concatenate(terms).view(np.int64)
+    row, term = beginnings(words)
+    listed = np.isin(term, typical)
+    rows = np.concatenate([words.row, row[listed]])
+    terms = np.concatenate([words.hashes.view(np.int64), term[listed]])
+    order = np.lexsort((terms, rows))
+    rows, terms = rows[order], terms[order]
+    first = np.ones(len(rows), dtype=bool)
+    first[1:] = (rows[1:] != rows[:-1]) | (terms[1:] != terms[:-1])
+    at = np.flatnonzero(first)
+    return rows[at], terms[at], np.diff(np.append(at, len(rows)))
 
 
-class BlockMaxIndex:
-    """Unit vectors as postings by term, in blocks of ``BLOCK_ROWS`` rows with their largest weight."""
+class ExampleIndex:
+    """Unit vectors by term: lists of rows with their weights, and a dense table of the frequent terms."""
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_rows: int, n_terms: int) -> None:
-        self.n_blocks = max(1, -(-n_rows // BLOCK_ROWS))
-        list_of = terms * self.n_blocks + rows // BLOCK_ROWS
-        order = np.argsort(list_of, kind="stable")
-        self.rows, self.weights = rows[order], weights[order]
-        self.edges = np.searchsorted(list_of[order], np.arange(n_terms * self.n_blocks + 1))
-        self.largest = np.zeros(n_terms * self.n_blocks, dtype=np.float64)
-        np.maximum.at(self.largest, list_of, weights)
-        self.largest = self.largest.reshape(n_terms, self.n_blocks)
+        order = np.argsort(terms, kind="stable")
+        self.rows = rows[order].astype(np.min_scalar_type(n_rows))
+        self.weights = weights[order].astype(np.float32)
+        self.edges = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=n_terms))])
         self.n_rows = n_rows
 
+    @cached_property
+    def place(self) -> np.ndarray:
+        """Each term's row in the dense table, or -1."""
+        frequent = np.diff(self.edges) > FREQUENT * self.n_rows
+        return np.where(frequent, np.cumsum(frequent) - 1, -1)
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        frequent = np.flatnonzero(self.place >= 0)
+        table = np.zeros((len(frequent), self.n_rows), dtype=np.float32)
+        for row, term in zip(table, frequent):
+            listed = slice(self.edges[term], self.edges[term + 1])
+            row[self.rows[listed]] = self.weights[listed]
+        return table
+
+    def cosines(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+        """The cosine of each of ``n`` unit vectors with every row, to six digits."""
+        dense = self.place[terms] >= 0
+        queries = np.zeros((n, len(self.table)), dtype=np.float32)
+        queries[rows[dense], self.place[terms[dense]]] = weights[dense]
+        total = (queries @ self.table).astype(np.float64).ravel()
+        rows, terms, weights = rows[~dense], terms[~dense], weights[~dense]
+        size = self.edges[terms + 1] - self.edges[terms]
+        part = np.cumsum(size) // BATCH_POSTINGS
+        cuts = np.searchsorted(part, np.arange(part[-1] + 2)) if len(part) else ()
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            n_posts = size[a:b]
+            posts = np.repeat(self.edges[terms[a:b]] - np.cumsum(n_posts) + n_posts, n_posts) + np.arange(n_posts.sum())
+            cells = np.repeat(rows[a:b] * self.n_rows, n_posts) + self.rows[posts]
+            total += np.bincount(cells, np.repeat(weights[a:b], n_posts) * self.weights[posts], minlength=len(total))
+        return total.round(6).reshape(n, self.n_rows)
+
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` rows of highest positive cosine with a unit vector, ties to the smaller row."""
-        bounds = weights @ self.largest[terms]
-        order = np.argsort(-bounds, kind="stable")
-        order = order[bounds[order] > 0]
-        rows, cosines = np.empty(0, dtype=np.int64), np.empty(0)
-        at, step = 0, 4
-        while at < len(order) and (len(rows) < k or bounds[order[at]] >= cosines[-1]):
-            lists = (terms[:, None] * self.n_blocks + order[at : at + step]).ravel()
-            size = self.edges[lists + 1] - self.edges[lists]
-            posts = np.repeat(self.edges[lists] - np.cumsum(size) + size, size) + np.arange(size.sum())
-            gain = np.repeat(np.repeat(weights, len(order[at : at + step])), size) * self.weights[posts]
-            found, slot = np.unique(self.rows[posts], return_inverse=True)
-            rows = np.concatenate([rows, found])
-            cosines = np.concatenate([cosines, np.bincount(slot, gain, minlength=len(found))])
-            best = np.lexsort((rows, -cosines))[:k]
-            rows, cosines = rows[best], cosines[best]
-            at, step = at + step, step * 2
-        return rows, cosines
+        return highest(self.cosines(np.zeros(len(terms), dtype=np.int64), terms, weights, 1)[0], k)
+
+
+def highest(cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` places of the highest positive values, and the values; ties to the smaller place."""
+    least = np.partition(cosines, len(cosines) - k)[len(cosines) - k] if len(cosines) > k else 0.0
+    rows = np.flatnonzero((cosines >= least) & (cosines > 0))
+    rows = rows[np.argsort(-cosines[rows], kind="stable")][:k]
+    return rows, cosines[rows]
+
+
+class Examples:
+    """Labelled texts as vectors, and the weights of their terms."""
+
+    def __init__(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, labels: np.ndarray, ids: np.ndarray) -> None:
+        self.labels, self.ids, n = labels, ids, len(labels)
+        self.vocabulary, terms = np.unique(terms, return_inverse=True)
+        terms = terms.astype(np.int32)
+        texts = np.bincount(terms)
+        expected = texts * labels.mean()
+        surprise = np.abs(np.bincount(terms, labels[rows]) - expected) / np.sqrt(expected + 1)
+        self.importance = ((np.log((n + 1) / (texts + 1)) + 1) * np.maximum(surprise, 1)).astype(np.float32)
+        self.unseen = np.float32(np.log(n + 1) + 1)  # importance of words that no example has
+        weights = (1 + np.log(counts, dtype=np.float32)) * self.importance[terms]
+        weights /= np.sqrt(np.bincount(rows, weights**2, minlength=n)).astype(np.float32)[rows]
+        self.index = ExampleIndex(rows, terms, weights, n, len(self.vocabulary))
+
+    def vectors(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+        """Rows, vocabulary positions and weights of unit vectors; words that no example has count in their length."""
+        at = np.minimum(np.searchsorted(self.vocabulary, terms), len(self.vocabulary) - 1)
+        known = self.vocabulary[at] == terms
+        weights = (1 + np.log(counts)) * np.where(known, self.importance[at], self.unseen)
+        norms = np.sqrt(np.bincount(rows, weights**2, minlength=n))
+        return rows[known], at[known], (weights / norms[rows])[known]
 
 
 @dataclass
 class ToxicityModel:
-    """Vocabulary, labelled examples and the calibration of their votes."""
+    """Labelled examples, which every executor keeps once, and the calibration of their votes."""
 
-    vocabulary: np.ndarray  # sorted term hashes
-    idf: np.ndarray
-    labels: np.ndarray = field(default_factory=lambda: np.empty(0))
-    ids: np.ndarray = field(default_factory=lambda: np.empty(0, dtype=np.int64))
-    index: BlockMaxIndex | None = None
+    typical: np.ndarray  # hashes of beginnings of words
+    examples: Broadcast | None = None
     scale: tuple[float, float] = (1.0, 0.0)
-    without_terms: float = 0.0  # share of toxic texts among examples without any term
-
-    def vectors(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows, vocabulary positions and weights of the block's unit TF-IDF vectors, by row."""
-        rows, terms = text_terms(data, offsets)
-        at = np.minimum(np.searchsorted(self.vocabulary, terms), max(len(self.vocabulary) - 1, 0))
-        known = self.vocabulary[at] == terms if len(self.vocabulary) else np.zeros(len(terms), dtype=bool)
-        size = max(len(self.vocabulary), 1)
-        cells, counts = np.unique(rows[known] * size + at[known], return_counts=True)
-        rows, at = cells // size, cells % size
-        weights = (1 + np.log(counts)) * self.idf[at]
-        norms = np.sqrt(np.bincount(rows, weights**2, minlength=len(offsets) - 1))
-        return rows, at, weights / norms[rows]
-
-    def vote(self, terms: np.ndarray, weights: np.ndarray, leave_out: int = -1) -> tuple[float, np.ndarray]:
-        """Share of toxic neighbours, each weighted by its nearness, and the neighbours."""
-        rows, cosines = self.index.nearest(terms, weights, NEIGHBOURS + (leave_out >= 0))
-        kept = rows != leave_out
-        rows, nearness = rows[kept][:NEIGHBOURS], 1 / (1.1 - np.minimum(cosines[kept][:NEIGHBOURS], 1))
-        return (float(nearness @ self.labels[rows]) + 0.5) / (float(nearness.sum()) + 1), rows
+    without_neighbours: float = 0.0  # share of toxic texts among all examples
+
+    def votes(self, column: pa.Array, own_ids: np.ndarray | None = None) -> Iterator[tuple[int, float, np.ndarray]]:
+        """For each text with neighbours, its place, the share of toxic ones, each weighted by its
+        nearness, and the neighbours' ids. Examples with the text's own id don't count, where given."""
+        if self.examples is None:
+            return
+        examples = self.examples.value
+        for first, data, offsets in text_blocks(column):
+            n = len(offsets) - 1
+            rows, terms, weights = examples.vectors(*text_terms(data, offsets, self.typical), n)
+            for start in range(0, n, BATCH_ROWS):
+                size = min(BATCH_ROWS, n - start)
+                a, b = np.searchsorted(rows, [start, start + size])
+                batch = examples.index.cosines(rows[a:b] - start, terms[a:b], weights[a:b], size)
+                for i, cosines in enumerate(batch, first + start):
+                    if own_ids is not None:
+                        cosines[examples.ids == own_ids[i]] = 0
+                    near, cosine = highest(cosines, NEIGHBOURS)
+                    nearness = 1 / (1.1 - np.minimum(cosine, 1))
+                    if len(near):
+                        share = (float(nearness @ examples.labels[near]) + 0.5) / (float(nearness.sum()) + 1)
+                        yield i, share, examples.ids[near]
 
     def calibrated(self, vote: float) -> float:
         slope, shift = self.scale
         return float(1 / (1 + np.exp(-(slope * np.log(vote / (1 - vote)) + shift))))
 
-    def add_examples(
-        self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, labels: np.ndarray, ids: np.ndarray
-    ) -> None:
-        self.labels, self.ids = labels, ids
-        self.index = BlockMaxIndex(rows, terms, weights, len(labels), len(self.vocabulary))
-        edges = np.searchsorted(rows, np.arange(len(labels) + 1))
-        votes = np.array(
-            [self.vote(terms[a:b], weights[a:b], i)[0] for i, (a, b) in enumerate(zip(edges[:-1], edges[1:]))]
-        )
-        self.scale = fit_logistic(np.log(votes / (1 - votes)), labels) if len(labels) else self.scale
-
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of a logistic curve, by Newton steps, drawn lightly to the identity."""
@@ -137,14 +185,14 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return max(float(slope), 0.1), float(shift)
 
 
-def _typical_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The vocabulary, by chi-square between a term and the toxic label, and its document frequencies."""
+def _typical_beginnings(sample: DataFrame) -> np.ndarray:
+    """Beginnings of words that are typical of toxic texts, by chi-square between them and the label."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.column("label").to_numpy(zero_copy_only=False)
             for first, data, offsets in text_blocks(batch.column("text")):
-                rows, terms = text_terms(data, offsets)
+                rows, terms = beginnings(Words(data, offsets))
                 order = np.lexsort((rows, terms))
                 rows, terms = rows[order], terms[order]
                 once = np.ones(len(rows), dtype=bool)
@@ -168,50 +216,65 @@ def _typical_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         .crossJoin(F.broadcast(sizes))
         .where((chi_square >= MIN_CHI_SQUARE) & (odds >= MIN_ODDS))
         .orderBy(chi_square.desc(), "term")
-        .limit(VOCABULARY_SIZE)
-        .select("term", F.log((n_all + 1) / (n + 1)).alias("idf"))
+        .limit(MAX_BEGINNINGS)
+        .select("term")
         .collect()
     )
-    best.sort()
-    return np.array([r.term for r in best], dtype=np.int64), np.array([r.idf + 1 for r in best], dtype=np.float64)
+    return np.array(sorted(r.term for r in best), dtype=np.int64)
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE) -> ToxicityModel:
     """Learn from at most ``sample_size`` labelled documents.
 
-    Executors count terms and build the examples' vectors. What reaches the driver is bounded by the
-    vocabulary and by the sample's vectors over it.
+    Executors count terms and let the examples vote on each other. What reaches the driver is bounded
+    by the distinct terms of the sample's texts.
     """
     ship_package(docs.sparkSession)
     sample = materialize(labelled_sample(docs, labels, "toxic", sample_size))
-    model = ToxicityModel(*_typical_terms(sample))
+    model = ToxicityModel(_typical_beginnings(sample))
+    typical = model.typical
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column("text")):
-                rows, terms, weights = model.vectors(data, offsets)
-                edges = np.searchsorted(rows, np.arange(len(offsets)))
+                rows, terms, counts = text_terms(data, offsets, typical)
+                cuts = np.searchsorted(rows, np.arange(1, len(offsets) - 1))
                 part = batch.slice(first, len(offsets) - 1)
-                lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(x)) for x in (terms, weights)]
+                lists = [
+                    pa.array([x.tobytes() for x in np.split(values, cuts)], pa.binary())
+                    for values in (terms.astype("<i8"), counts.astype("<u4"))
+                ]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("label"), *lists], ["doc_id", "label", "terms", "weights"]
+                    [part.column("doc_id"), part.column("label"), *lists], ["doc_id", "label", "terms", "counts"]
                 )
 
-    vectors = sample.select("doc_id", "label", "text").mapInArrow(
-        examples, "doc_id long, label int, terms array<long>, weights array<double>"
+    rows = sample.select("doc_id", "label", "text").mapInArrow(
+        examples, "doc_id long, label int, terms binary, counts binary"
     )
-    none = vectors.where("size(terms) = 0").agg(F.sum("label").alias("toxic"), F.count("label").alias("n")).first()
-    model.without_terms = ((none.toxic or 0) + 0.01) / (none.n + 1)
-    # Rows with the same leading terms lie in the same blocks, which keeps the blocks' bounds tight.
-    rows = sorted(vectors.where("size(terms) > 0").collect(), key=lambda r: (r.terms, r.doc_id))
-    if rows:
-        model.add_examples(
-            np.repeat(np.arange(len(rows)), [len(r.terms) for r in rows]),
-            np.concatenate([r.terms for r in rows]).astype(np.int64),
-            np.concatenate([r.weights for r in rows]),
-            np.array([r.label for r in rows], dtype=np.float64),
-            np.array([r.doc_id for r in rows], dtype=np.int64),
-        )
+    rows = sorted(tuple(r) for r in rows.collect())
+    labels = np.array([r[1] for r in rows], dtype=np.float64)
+    model.without_neighbours = (labels.sum() + 0.01) / (len(rows) + 1)
+    if not any(r[2] for r in rows):
+        return model
+    examples = Examples(
+        np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[2]) // 8 for r in rows]),
+        np.frombuffer(b"".join(r[2] for r in rows), dtype="<i8"),
+        np.frombuffer(b"".join(r[3] for r in rows), dtype="<u4"),
+        labels,
+        np.array([r[0] for r in rows], dtype=np.int64),
+    )
+    model.examples = docs.sparkSession.sparkContext.broadcast(examples)
+
+    def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            votes = list(model.votes(batch.column("text"), batch.column("doc_id").to_numpy()))
+            voted = batch.column("label").take(pa.array([i for i, _, _ in votes], pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array([vote for _, vote, _ in votes], pa.float64()), voted], ["vote", "label"])
+
+    judged = sample.select("doc_id", "label", "text").mapInArrow(left_out, "vote double, label int").collect()
+    if judged:
+        votes, voted = np.array(sorted(tuple(r) for r in judged)).T
+        model.scale = fit_logistic(np.log(votes / (1 - votes)), voted)
     return model
 
 
@@ -219,22 +282,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
     """Add ``score``, from 0 to 1: how likely the whole text is toxic, and ``evidence``, the ids of
     the labelled examples nearest to it, nearest first.
 
-    Null texts count as empty. A text without any typical term has no evidence, and the score of
-    labelled texts without any. Columns already named ``score`` or ``evidence`` are replaced.
+    Null texts count as empty. A text that shares no term with any example has no evidence, and its
+    score is the share of toxic examples. Columns already named ``score`` or ``evidence`` are replaced.
     """
     ship_package(docs.sparkSession)
 
     def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            found = np.full(len(column), model.without_terms)
+            found = np.full(len(column), model.without_neighbours)
             evidence: list[np.ndarray | None] = [None] * len(column)
-            for first, data, offsets in text_blocks(column):
-                rows, terms, weights = model.vectors(data, offsets)
-                edges = np.searchsorted(rows, np.arange(len(offsets)))
-                for i in np.unique(rows) if model.index else ():
-                    vote, nearest = model.vote(terms[edges[i] : edges[i + 1]], weights[edges[i] : edges[i + 1]])
-                    found[first + i] = model.calibrated(vote)
-                    evidence[first + i] = model.ids[nearest]
+            for i, vote, nearest in model.votes(column):
+                found[i], evidence[i] = model.calibrated(vote), nearest
             yield pa.StructArray.from_arrays(
                 [pa.array(found), pa.array(evidence, pa.list_(pa.int64()))], ["score", "evidence"]
             )
