@@ -17,20 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.llm.names import GIVEN_NAMES, TITLES
+from courtcast.llm.quality_rules import COMMON_WORDS
 from courtcast.llm.shipping import ship_package
 from courtcast.session import materialize
 
-# Given names by gender and script, as evidence of a person and as surrogates.
-GIVEN_NAMES = {
-    ("female", "latin"): "Maria Anna Laura Sophie Elena Julia Claire Martha Emily Carmen Ingrid Nadine".split(),
-    ("male", "latin"): "Peter Thomas Daniel Martin Paul Carlos Henri Stefan George Oliver Marco Felix".split(),
-    ("female", "cyrillic"): "Анна Мария Ольга Елена Ирина Наталья Татьяна Светлана".split(),
-    ("male", "cyrillic"): "Иван Пётр Сергей Андрей Алексей Николай Дмитрий Михаил".split(),
-    ("female", "greek"): "Μαρία Ελένη Άννα Σοφία Κατερίνα Ειρήνη Δήμητρα Αγγελική".split(),
-    ("male", "greek"): "Γιώργος Νίκος Δημήτρης Κώστας Παύλος Ανδρέας Πέτρος Στέφανος".split(),
-}
-# Titles that announce a family name.
-TITLES = ["Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа", "Κύριος", "Κυρία"]
 # Syllables of which surrogate family names are made.
 SYLLABLES = {
     "latin": "bar den fel gor hal kin lor mer nov pel rin sal tor ven wil zan".split(),
@@ -39,19 +30,25 @@ SYLLABLES = {
 }
 GENDER_OF = {name.lower(): gender for (gender, _), names in GIVEN_NAMES.items() for name in names}
 
-_CAPITALISED = r"[^\W\d_a-zа-яα-ω][^\W\d_]+"
-_WRITTEN_TITLES = [title + dot for title in sorted(TITLES, key=len, reverse=True) for dot in (r"\.", "")]
-_NAMES = re.compile(
-    # One flat list of plain words lets the search skip to their first letters.
-    rf"(?P<first>{'|'.join([*_WRITTEN_TITLES, *(n for g in GIVEN_NAMES.values() for n in g)])})"
-    rf" (?P<next>{_CAPITALISED})(?: (?P<last>{_CAPITALISED}))?"
-)
+_CAPITALISED = r"[^\W\d_a-zß-öø-ÿа-яёα-ωά-ώ][^\W\d_]+"
+_LOWER_TITLES = "|".join(title for title in TITLES if title.islower())
+_WORD = re.compile(rf"(?<![^\W_])(?:{_CAPITALISED}|M(?=\.)|(?:{_LOWER_TITLES})(?=[ \xa0]))")
+# What may stand between the words of a name: a hyphen, or a space with initials and particles behind it.
+_PARTS = r"(?:(?:[^\W\d_]\.|de|la|las|los|del|della|di|da|do|dos|du|des|le|van|von|vom|der|den|ter|zu|y|e|bin|al)[ \xa0])*(?:[^\W\d_]['’])?"
+_BETWEEN = re.compile(rf"-|[ \xa0]{_PARTS}")
+_AFTER_TITLE = re.compile(rf"(?:\.[ \xa0]?|[ \xa0]){_PARTS}")
+_IS_TITLE = frozenset(TITLES)
+_NO_NAMES = frozenset(word for words in COMMON_WORDS.values() for word in words)
 _DOMAIN = re.compile(r"@[\w-]+(?:\.[\w-]+)+")
-_LOCAL = re.compile(r"[\w.+-]+$")
+_LOCAL = re.compile(r"[\w.+-]")
 _NUMBER = re.compile(r"[+(\d][\d ().-]{5,}\d")
 _ADDRESS = re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.])")
 _CARD = re.compile(r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)")
 _PHONE = re.compile(r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\d)\+\d{9,14}(?!\d)")
+# Numbers written with pairs of digits: from abroad, with a leading zero, or of nine digits from 6 to 9 on.
+_PAIRED_PHONE = re.compile(
+    r"(?<![\d.])(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?\d{1,4}|\(?0\d{1,4}\)?|[6-9]\d{1,2})([ .-])\d{2,3}(?:\1\d{2,3}){2,3}(?![ .-]?\d)"
+)
 
 
 class Mention(NamedTuple):
@@ -61,29 +58,56 @@ class Mention(NamedTuple):
     value: str  # the same however the entity is written
 
 
+def find_people(text: str) -> list[Mention]:
+    """Every mention of the people whom the text names in full or by title, by whichever of their names.
+
+    A name in full is a listed given name, or several, with a family name behind it.
+    """
+    words, known, at = list(_WORD.finditer(text)), {}, 0
+
+    def joined(i: int, pattern: re.Pattern) -> bool:
+        return i + 1 < len(words) and bool(pattern.fullmatch(text, words[i].end(), words[i + 1].start()))
+
+    while at < len(words):
+        first = at
+        while words[at][0] in _IS_TITLE and joined(at, _AFTER_TITLE):
+            at += 1
+        titled = at > first
+        given = []
+        while words[at][0].lower() in GENDER_OF and joined(at, _BETWEEN):
+            given.append(words[at][0].lower())
+            at += 1
+        family = words[at][0].lower()
+        if (titled or given) and words[at][0] not in _IS_TITLE and family not in _NO_NAMES:
+            known |= {name: GENDER_OF[name] for name in given}
+            known.setdefault(family, "family")
+            while joined(at, _BETWEEN) and text[words[at].end()] == "-":
+                at += 1
+                known.setdefault(words[at][0].lower(), "family")
+        at += 1
+    return [Mention(*m.span(), known[m[0].lower()], m[0].lower()) for m in words if m[0].lower() in known]
+
+
 def find_private(text: str) -> list[Mention]:
     """E-mail and IP addresses, card and phone numbers, and names of people; none overlap."""
     found = []
     if "@" in text:
         for m in _DOMAIN.finditer(text):
-            local = _LOCAL.search(text, max(0, m.start() - 64), m.start())
-            if local:
-                found.append(Mention(local.start(), m.end(), "email", text[local.start() : m.end()].lower()))
+            start = m.start()
+            while start and _LOCAL.match(text, start - 1):
+                start -= 1
+            if start < m.start():
+                found.append(Mention(start, m.end(), "email", text[start : m.end()].lower()))
     for run in _NUMBER.finditer(text):
-        for kind, pattern in (("address", _ADDRESS), ("card", _CARD), ("phone", _PHONE)):
+        for kind, pattern in (("address", _ADDRESS), ("card", _CARD), ("phone", _PHONE), ("phone", _PAIRED_PHONE)):
             for m in pattern.finditer(text, *run.span()):
+                if pattern is _PAIRED_PHONE and sum(map(str.isdigit, m[0])) < 9:
+                    continue
                 if kind != "address":
                     found.append(Mention(*m.span(), kind, re.sub(r"\D", "", m[0])))
                 elif all(int(part) < 256 for part in m[0].split(".")):
                     found.append(Mention(*m.span(), kind, m[0]))
-    for m in _NAMES.finditer(text):
-        if m.start() and text[m.start() - 1].isalnum():
-            continue
-        given = "first" if m["first"].lower() in GENDER_OF else "next" if m["last"] and m["next"].lower() in GENDER_OF else None
-        family = "last" if given == "next" else "next"
-        if given:
-            found.append(Mention(*m.span(given), GENDER_OF[m[given].lower()], m[given].lower()))
-        found.append(Mention(*m.span(family), "family", m[family].lower()))
+    found += find_people(text)
     kept: list[Mention] = []
     for mention in sorted(found, key=lambda x: (x.start, -x.end)):
         if not kept or mention.start >= kept[-1].end:
@@ -124,7 +148,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         most = [(10, 100, 256)[len(part) - 1] if attempt < 8 else 256 for part in value.split(".")]
         return ".".join(str(a + draw(b - a)) for a, b in zip(least, most))
     if kind in ("card", "phone"):
-        keep = 1 if kind == "card" or len(value) > 10 else 0  # the network, or the country
+        keep = 1 if kind == "card" or len(value) > 8 else 0  # the network, the country or the leading zero
         digits = value[:keep] + "".join(str(draw(10)) for _ in value[keep:])
         if kind == "card" and not _luhn(value):
             digits = digits[:-1] + "0"
