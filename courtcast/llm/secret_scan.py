@@ -43,7 +43,11 @@ IDENTIFIERS = (
     "localhost message method module namespace null number object option package parameter password path port "
     "private_key procedure process project property protected protocol public_key query request response return "
     "schema secret select self server service session signature source static string struct template timestamp "
-    "token transaction true undefined update username value variable version void while"
+    "token transaction true undefined update username value variable version void while account administration "
+    "application automation billing business communication configuration controller customer deployment development "
+    "environment information infrastructure integration internationalization management monitoring "
+    "notification organization payment platform production provider registration repository resource responsibility "
+    "customer-service staging storage subscription testing verification worker"
 )
 
 
@@ -74,7 +78,7 @@ def find_secrets(text: str) -> list[Span]:
 
     ``assign`` is a value of 12 or more characters given to a sensitive name, ``access`` a cloud access
     key id of 18 or more, ``hex`` a run of 16 or more hexadecimal digits, and ``novel`` an
-    incompressible string near a sensitive word that no other pattern covers.
+    incompressible string near a sensitive word that no other pattern covers. Every long string within reach of such a word is measured.
     """
     found = []
     if ":" in text or "=" in text:
@@ -82,19 +86,16 @@ def find_secrets(text: str) -> list[Span]:
     if "AKIA" in text:
         found += [Span(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [Span(*m.span(), "hex") for m in _HEX.finditer(text)]
-    covered = list(found)
-    at = 0
-    while word := _SENSITIVE.search(text, at):
-        at = word.end()
-        string = _STRING.search(text, at, at + NEAR + MIN_LENGTH)
-        if not string:
-            continue
-        start, end = _STRING.match(text, string.start()).span()
-        at = max(at, end)
-        inside = any(s.start < end and start < s.end for s in covered)
-        mixed = not text[start:end].isalpha()
-        if mixed and not inside and novelty(text, start, end) >= MIN_NOVELTY:
-            found.append(Span(start, end, "novel"))
+    covered, measured = list(found), 0
+    for word in _SENSITIVE.finditer(text):
+        reach = word.end() + NEAR
+        at = max(word.end(), measured)
+        while (string := _STRING.search(text, at, max(at, reach) + MIN_LENGTH)) and string.start() <= reach:
+            start, end = _STRING.match(text, string.start()).span()
+            at = measured = end
+            inside = any(s.start < end and start < s.end for s in covered)
+            if not inside and novelty(text, start, end) >= MIN_NOVELTY:
+                found.append(Span(start, end, "novel"))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
