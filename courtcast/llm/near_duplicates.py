@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from courtcast.llm.components import connected_components
 from courtcast.llm.shipping import ship_package
 from courtcast.llm.texts import shingles, text_blocks, xxh64
-from courtcast.session import materialize
+from courtcast.session import fresh_path, materialize
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -144,6 +144,17 @@ def _cells(prints: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, text: str, words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' other columns with their fingerprints, and each distinct fingerprint with its group's ``root``."""
+    others = [c for c in docs.columns if c != text]
+    prints = materialize(with_fingerprint(docs, text, words).select(*others, "fingerprint"))
+    distinct = prints.select("fingerprint").distinct()
+    cells = _cells(distinct, max_bits).repartition("cell").sortWithinPartitions("cell")
+    roots = connected_components(cells.mapInArrow(_link_cells(max_bits), "a long, b long"))
+    members = distinct.join(roots.withColumnRenamed("a", "fingerprint"), "fingerprint", "left")
+    return prints, members.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, text: str = "text", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -154,13 +165,8 @@ def near_duplicate_groups(
     if none of them has an id. Null texts and texts without words have fingerprint zero. Repeated
     rows stay repeated.
     """
-    prints = materialize(with_fingerprint(docs.select("doc_id", text), text, words).select("doc_id", "fingerprint"))
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest"))
-    cells = _cells(distinct, max_bits).repartition("cell").sortWithinPartitions("cell")
-    roots = connected_components(cells.mapInArrow(_link_cells(max_bits), "a long, b long"))
-    members = distinct.join(roots.withColumnRenamed("a", "fingerprint"), "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
+    prints, members = _grouped(docs.select("doc_id", text), text, words, max_bits)
+    members = members.join(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")), "fingerprint")
     # Written, so that the join below reads it apart from ``members`` and can split a very large group.
     lowest = materialize(members.groupBy("root").agg(F.min("lowest").alias("component_id")))
     return prints.join(members.join(lowest, "root").select("fingerprint", "component_id"), "fingerprint").select(
@@ -169,9 +175,15 @@ def near_duplicate_groups(
 
 
 def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, with all its columns.
+    """Keep one row of each near-duplicate group, with all its columns: one with the smallest id.
 
-    Documents without an id stay.
+    Ids may be missing or repeated, so rows get keys of their own, which a written copy keeps stable.
     """
-    repeated = near_duplicate_groups(docs, words=words, max_bits=max_bits).where("doc_id > component_id")
-    return docs.join(repeated.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    path = fresh_path(docs.sparkSession, "documents-by-row")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = docs.sparkSession.read.parquet(path)
+    prints, members = _grouped(keyed.select("doc_id", "_row", "text"), "text", words, max_bits)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "_row"))
+    by_print = prints.groupBy("fingerprint").agg(first.alias("first"))
+    kept = by_print.join(members, "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
+    return keyed.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
