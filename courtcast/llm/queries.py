@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,6 @@ URL_RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
-#: Sites that are blocked wherever no rule above fits.
-BLOCKED_SITES = ["casino-win.example.org", "free-bets.example.org", "spam-farm.example.org", "spam-farm.example.net"]
-
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -105,10 +104,28 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(quality_classifier.score_quality(docs, model), GOOD_FROM)
 
 
-def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep or block every page, by the rules for sites and sections and the blocked sites."""
-    entries = [(*rule, 1) for rule in URL_RULES] + [(site, "/", "block", 0) for site in BLOCKED_SITES]
-    listed = spark.createDataFrame(entries, "host string, path string, verdict string, priority int")
-    judged = url_filter.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), listed)
+def blocked_sites(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """Unwanted sites as ``host``, from a text file or folder of them, by default the package's own list.
+
+    One host a line, which covers its subdomains; blank lines and those from ``#`` on don't count.
+    """
+    if path is None:
+        own = resources.files("courtcast.llm").joinpath("blocked_sites.txt").read_text("utf-8")
+        lines = spark.createDataFrame([(line,) for line in own.splitlines()], "value string")
+    else:
+        lines = spark.read.text(path)
+    hosts = lines.select(F.lower(F.trim("value")).alias("host"))
+    return hosts.where("host != '' and not startswith(host, '#')").distinct()
+
+
+def page_verdicts(spark: SparkSession, data_dir: str, blocked_path: str | None = None) -> DataFrame:
+    """Whether to keep or block every page, by the rules for sites and sections.
+
+    Where no rule fits, pages of :func:`blocked_sites` are blocked.
+    """
+    columns = "host string, path string, verdict string, priority int"
+    rules_first = spark.createDataFrame([(*rule, 1) for rule in URL_RULES], columns)
+    sites = blocked_sites(spark, blocked_path).selectExpr("host", "'' as path", "'block' as verdict", "0 as priority")
+    judged = url_filter.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), rules_first.unionByName(sites))
     names = [host + path for host, path, _ in URL_RULES]
     return judged.select("page_id", "host", "path", F.when(F.col("rule").isin(names), F.col("rule")).alias("rule"), "verdict")

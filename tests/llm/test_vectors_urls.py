@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 
+from courtcast.llm import queries
 from courtcast.llm.top_k_search import top_k
 from courtcast.llm.url_filter import judge_urls
 
@@ -47,3 +48,14 @@ def test_the_longest_listed_url_decides(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in found} == cases
     assert judge_urls(pages.where("false"), listed).count() == 0
     assert judge_urls(pages, listed.where("false")).where("verdict = 'allow'").count() == len(found)
+
+
+def test_unwanted_sites_are_blocked_under_all_domains(spark, tmp_path):
+    hosts = ["blog.adult-x.example.net", "ads-track.example.org", "www.casino-win.example.net", "www.other.example.org"]
+    pages = [(i, f"https://{host}/a") for i, host in enumerate(hosts)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.page_verdicts(spark, str(tmp_path)).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block", "block", "block", "allow"]
+    (tmp_path / "sites.txt").write_text("# own list\nother.example.org\n")
+    found = queries.page_verdicts(spark, str(tmp_path), str(tmp_path / "sites.txt")).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["allow", "allow", "allow", "block"]
