@@ -1,7 +1,7 @@
 """Document quality by nearest-neighbour voting among labelled latent-semantic vectors.
 
-A document's terms are three-character sequences of character classes. A word that repeats the word
-before it has a class of its own, so runs of repetition have their own terms. Term counts are
+A document's terms are its words, by hash, and three-character sequences of character classes. A word
+that repeats the word before it has a class of its own, so runs of repetition have their own terms. Term counts are
 weighted by TF-IDF and projected on the leading singular vectors of a labelled sample. The sample's
 vectors and labels, a few hundred kilobytes, travel to every task. Each document is compared with all
 of them by one matrix product per block of documents, and its nearest neighbours vote.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from courtcast.llm.labelled import labelled_sample
 from courtcast.llm.shipping import ship_package
-from courtcast.llm.texts import text_blocks
+from courtcast.llm.texts import Words, text_blocks
 
 SAMPLE_SIZE = 4000
 DIMENSIONS = 32
@@ -28,7 +28,9 @@ SHARPNESS = 8  # votes count by cosine to this power
 NO_EVIDENCE = 0.5
 
 N_CLASSES = 16
-N_TERMS = N_CLASSES**3
+N_SEQUENCES = N_CLASSES**3
+N_WORDS = 4096  # hashes
+N_TERMS = N_SEQUENCES + N_WORDS
 _REPEATED = 15
 
 
@@ -68,19 +70,30 @@ def _repeats(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def term_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Documents x terms: how often each sequence of three character classes occurs."""
+    """Documents x terms: how often each sequence of three character classes and each word occurs."""
     n = len(offsets) - 1
-    classes = CLASSES[data]
-    classes[_repeats(data, offsets)] = _REPEATED
-    if len(data) < 3:
-        return np.zeros((n, N_TERMS), dtype=np.float32)
-    terms = (classes[:-2] * N_CLASSES + classes[1:-1]) * N_CLASSES + classes[2:]
-    row = np.repeat(np.arange(n, dtype=np.int64), np.diff(offsets))
-    whole = row[:-2] == row[2:]
-    counts = np.bincount(row[:-2][whole] * N_TERMS + terms[whole], minlength=n * N_TERMS)
+    words = Words(data, offsets)
+    places = [words.row * N_TERMS + N_SEQUENCES + (words.hashes % np.uint64(N_WORDS)).astype(np.int64)]
+    if len(data) > 2:
+        classes = CLASSES[data]
+        classes[_repeats(data, offsets)] = _REPEATED
+        terms = (classes[:-2] * N_CLASSES + classes[1:-1]) * N_CLASSES + classes[2:]
+        row = np.repeat(np.arange(n, dtype=np.int64), np.diff(offsets))
+        whole = row[:-2] == row[2:]
+        places.append(row[:-2][whole] * N_TERMS + terms[whole])
+    counts = np.bincount(np.concatenate(places), minlength=n * N_TERMS)
     return counts.reshape(n, N_TERMS).astype(np.float32)
 
 
+def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """TF-IDF vectors in which words and sequences have the same length."""
+    rows = np.log1p(counts, dtype=np.float32)
+    rows *= idf
+    for part in (rows[:, :N_SEQUENCES], rows[:, N_SEQUENCES:]):
+        part /= np.maximum(np.sqrt(np.einsum("ij,ij->i", part, part)), 1e-9)[:, None]
+    return rows
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
@@ -104,7 +117,7 @@ class QualityModel:
     @classmethod
     def fit(cls, counts: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> QualityModel:
         idf = np.log((len(counts) + 1) / ((counts > 0).sum(axis=0) + 1)).astype(np.float32) + 1
-        weighted = _unit(np.log1p(counts) * idf)
+        weighted = _weighted(counts, idf)
         rng = np.random.default_rng(7)
         basis = rng.standard_normal((counts.shape[1], dimensions + 16)).astype(np.float32)
         for _ in range(6):  # subspace iteration towards the leading right singular vectors
@@ -116,7 +129,7 @@ class QualityModel:
     def score(self, counts: np.ndarray, neighbours: int = NEIGHBOURS) -> np.ndarray:
         if not len(self.labels):
             return np.full(len(counts), NO_EVIDENCE)
-        cosine = _unit(_unit(np.log1p(counts) * self.idf) @ self.projection) @ self.vectors.T
+        cosine = _unit(_weighted(counts, self.idf) @ self.projection) @ self.vectors.T
         k = min(neighbours, len(self.labels))
         nearest = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
         weight = np.maximum(np.take_along_axis(cosine, nearest, axis=1), 0).astype(np.float64) ** SHARPNESS
@@ -140,7 +153,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = SAM
     sample = labelled_sample(docs, labels, "quality", sample_size).select("text", "label")
     rows = sorted(tuple(r) for r in sample.mapInArrow(counted, "label int, counts binary").collect())
     counts = np.frombuffer(b"".join(r[1] for r in rows), dtype="<u2").reshape(len(rows), N_TERMS)
-    return QualityModel.fit(counts.astype(np.float32), np.array([r[0] for r in rows], dtype=np.float32))
+    return QualityModel.fit(counts, np.array([r[0] for r in rows], dtype=np.float32))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", score: str = "score") -> DataFrame:
