@@ -5,8 +5,8 @@ width 3, same padding, ReLU) -> two-head self-attention (key size 32, no
 mask) -> residual add -> layer norm (epsilon 1e-6) -> mean over steps ->
 dense 16 with ReLU -> dense 1 with sigmoid. Dropout is off when scoring.
 
-Weights are trained elsewhere and loaded from an ``.npz`` file with the names
-in :data:`WEIGHT_SHAPES`. :func:`seeded_weights` makes placeholder weights of
+Weights are trained elsewhere: a table holds those of each league, and an ``.npz``
+file with the names in :data:`WEIGHT_SHAPES` those of a single network. :func:`seeded_weights` makes placeholder weights of
 the right shapes; they exercise the arithmetic, not predictive skill.
 
 Scoring runs in Arrow batches on the executors (``predict_batch_udf``); the
@@ -16,8 +16,9 @@ forward pass is vectorised NumPy over the whole batch.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +44,15 @@ WEIGHT_SHAPES = {
     "out_bias": (1,),
 }
 
+#: The columns of the ``network_weights`` table, which holds a trained network for each league.
+WEIGHT_COLUMNS = dict(
+    zip(
+        WEIGHT_SHAPES,
+        "ConvKernel ConvBias QueryKernel QueryBias KeyKernel KeyBias ValueKernel ValueBias OutputKernel OutputBias "
+        "NormGamma NormBeta DenseKernel DenseBias FinalKernel FinalBias".split(),
+    )
+)
+
 
 def seeded_weights(seed: int = 42) -> dict[str, np.ndarray]:
     """Glorot-uniform kernels, zero biases, unit layer-norm gain."""
@@ -133,3 +143,24 @@ def attention_scorer(weights: dict[str, np.ndarray], batch_size: int = 1024):
 def flat_tensor(tensor: Column, fill: float = 0.0) -> Column:
     """Steps oldest first, channels in order, nulls replaced by ``fill`` (the scaled mean)."""
     return F.flatten(F.transform(tensor, lambda s: F.transform(s, lambda v: F.coalesce(v, F.lit(fill)))))
+
+
+def score_by_league(tensors: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and ``p``, each row scored with its league's network; null for leagues without one.
+
+    ``tensors`` has ``league_id``, and ``weights`` is the ``network_weights`` table.
+    """
+    fwd, shapes, columns, shape = _make_forward(), WEIGHT_SHAPES, WEIGHT_COLUMNS, (STEPS, CHANNELS)
+
+    def scored(rows: pa.Table, networks: pa.Table) -> pa.Table:
+        p = pa.nulls(rows.num_rows, pa.float64())
+        if rows.num_rows and networks.num_rows:
+            w = {k: np.array(networks[columns[k]][0].as_py(), dtype=np.float64).reshape(shapes[k]) for k in shapes}
+            x = np.array(rows["flat"].to_pylist(), dtype=np.float64)
+            p = pa.array(fwd(x.reshape(-1, *shape), w), pa.float64())
+        return rows.select(keys).append_column("p", p)
+
+    flat = tensors.select("league_id", *keys, flat_tensor(F.col("tensor")).alias("flat"))
+    networks = weights.select(F.col("LeagueID").alias("league_id"), *WEIGHT_COLUMNS.values())
+    schema = T.StructType([*flat.select(*keys).schema.fields, T.StructField("p", T.DoubleType())])
+    return flat.groupBy("league_id").cogroup(networks.groupBy("league_id")).applyInArrow(scored, schema)

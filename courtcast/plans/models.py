@@ -168,15 +168,18 @@ def sequence_mlp_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attention_scores(spark: SparkSession, data_dir: str, weights_path: str | None = None) -> DataFrame:
-    """Score every kept tournament row's scaled tensor with the attention network.
+    """Score every kept tournament row's scaled tensor with its league's trained attention network.
 
-    ``weights_path`` names an ``.npz`` of trained weights; without it,
-    seeded placeholder weights are used.
+    ``weights_path`` names an ``.npz`` of trained weights to use for all leagues instead.
     """
-    weights = attention.load_weights(weights_path) if weights_path else attention.seeded_weights()
-    tensors = training_tensors(sequence_set(open_tables(spark, data_dir)))
-    scorer = attention.attention_scorer(weights)
-    return tensors.select(*ROW_KEYS, scorer(attention.flat_tensor(F.col("tensor"))).alias("p"))
+    tables = open_tables(spark, data_dir)
+    tensors = training_tensors(sequence_set(tables))
+    if weights_path:
+        scorer = attention.attention_scorer(attention.load_weights(weights_path))
+        return tensors.select(*ROW_KEYS, scorer(attention.flat_tensor(F.col("tensor"))).alias("p"))
+    leagues = tables.seeds.selectExpr("Season AS season", "TeamID AS team_a", "LeagueID AS league_id").distinct()
+    weights = spark.read.parquet(f"{data_dir.rstrip('/')}/network_weights.parquet")
+    return attention.score_by_league(tensors.join(leagues, ["season", "team_a"], "left"), weights, ROW_KEYS)
 
 
 def sequence_matchup_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
