@@ -111,7 +111,7 @@ def quality_rules(docs: DataFrame, text: str = "text") -> DataFrame:
     Returns the other columns of ``docs`` with ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (too few words, or mostly repeated ones),
     ``character_distance`` and ``word_distance`` to the nearest reference, and ``kept``. Distances are
-    null, and don't count against a document, where it has too few words or there is no reference.
+    null, and don't count against a document, where it has too few words or its language has no reference.
     Null texts have no words. Texts may have up to 16 million words.
     """
     made = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -125,11 +125,11 @@ def quality_rules(docs: DataFrame, text: str = "text") -> DataFrame:
         .agg(*[F.array(*[F.sum(F.col(name)[i]) for i in range(n)]).alias(name) for name, n in sizes.items()])
     )
     # One row, with an entry for each reference language at most.
-    references = totals.agg(F.collect_list(F.struct("_characters", "_common")).alias("_references"))
+    references = totals.agg(F.collect_list(F.struct("lang", "_characters", "_common")).alias("_references"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
     nearest = {
         made_of: F.when(
-            F.col("n_words") >= MIN_COMPARED_WORDS,
+            (F.col("n_words") >= MIN_COMPARED_WORDS) & F.exists("_references", lambda r: r["lang"] == F.col("lang")),
             F.array_min(F.transform("_references", lambda r: js_distance(F.col(name), r[name]))),
         )
         for made_of, name in (("character_distance", "_characters"), ("word_distance", "_common"))
