@@ -7,10 +7,11 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.llm import near_duplicates, packing, piece_tokenizer, private_data, quality_classifier
+from courtcast.llm import merkle, near_duplicates, packing, piece_tokenizer, private_data, quality_classifier
 from courtcast.llm import quality_rules as rules
-from courtcast.llm import secret_scan, top_k_search, toxicity, url_filter
+from courtcast.llm import secret_scan, token_alignment, top_k_search, toxicity, url_filter
 from courtcast.llm.labelled import held_out
+from courtcast.session import fresh_path
 
 SURROGATE_KEY = "documents"  # a real corpus needs a secret of its own
 TOXIC_FROM = 0.5
@@ -129,3 +130,38 @@ def page_verdicts(spark: SparkSession, data_dir: str, blocked_path: str | None =
     judged = url_filter.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), rules_first.unionByName(sites))
     names = [host + path for host, path, _ in URL_RULES]
     return judged.select("page_id", "host", "path", F.when(F.col("rule").isin(names), F.col("rule")).alias("rule"), "verdict")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's ids in two vocabularies, matched where their tokens end together.
+
+    Besides counts and a digest of the groups, it says how well the corpus supports the links.
+    """
+    docs = token_alignment.with_alignment(table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    path = fresh_path(spark, "aligned-tokens")  # tokenized once, read for the counts and again for the documents
+    found = docs.select("doc_id", "alignment.*").select("doc_id", "n_a", "n_b", "n_groups", "links", digest)
+    found.write.option("compression", "zstd").parquet(path)
+    found = spark.read.parquet(path)
+    supported = token_alignment.with_link_support(found, token_alignment.link_counts(found))
+    n_links = F.size("links").cast("long").alias("n_links")
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", n_links, "support.*", "groups_sha256")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof that it belongs to the dataset, tried on altered copies of one in five.
+
+    An altered copy has its capital letters A-Z in lower case; its proof must not lead to the root.
+    """
+    docs = table(spark, data_dir, "documents")
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    leaf, altered = (
+        merkle.row_hash(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text) for text in (F.col("text"), lower)
+    )
+    shown = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, altered).otherwise(leaf)
+    rows = docs.select("doc_id", "source", leaf.alias("leaf"), shown.alias("shown"))
+    proven = merkle.with_proofs(rows, "source", "doc_id")
+    siblings = F.array_join(F.transform("proof", lambda run: F.concat(run["before"], run["after"])), "")
+    folded = merkle.folded(F.col("shown"), F.col("proof")).alias("folded_root")
+    proven = proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded)
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
