@@ -7,7 +7,8 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.llm import merkle, near_duplicates, packing, piece_tokenizer, private_data, quality_classifier
+from courtcast.llm import html_extraction, merkle, near_duplicates, packing, piece_tokenizer, private_data
+from courtcast.llm import quality_classifier
 from courtcast.llm import quality_rules as rules
 from courtcast.llm import secret_scan, token_alignment, top_k_search, toxicity, url_filter
 from courtcast.llm.labelled import held_out
@@ -132,12 +133,19 @@ def page_verdicts(spark: SparkSession, data_dir: str, blocked_path: str | None =
     return judged.select("page_id", "host", "path", F.when(F.col("rule").isin(names), F.col("rule")).alias("rule"), "verdict")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text and its number of characters."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    found = html_extraction.with_main_text(pages, html_extraction.train_block_trees(spark))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's ids in two vocabularies, matched where their tokens end together.
 
     Besides counts and a digest of the groups, it says how well the corpus supports the links.
     """
-    docs = token_alignment.with_alignment(table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = token_alignment.aligned(table(spark, data_dir, "documents").select("doc_id", "text"))
     digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     path = fresh_path(spark, "aligned-tokens")  # tokenized once, read for the counts and again for the documents
     found = docs.select("doc_id", "alignment.*").select("doc_id", "n_a", "n_b", "n_groups", "links", digest)

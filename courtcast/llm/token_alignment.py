@@ -23,9 +23,10 @@ from courtcast.llm.shipping import ship_package
 
 BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
-KNOWN_WORDS = 400_000  # remembered by a worker process
+KNOWN_WORDS = 250_000  # remembered by a worker process
 TEXTS_TO_LEARN, TEXTS_TO_ALIGN, WORDS_AT_A_TIME = 512, 64, 2000
-PAIR_BASE = 1 << 20  # more than any piece id; a pair of ids is one number
+MOST_IDS = 100_000  # in either vocabulary
+PAIR_BASE = MOST_IDS  # a pair of ids is one number
 # How the byte-level tokenizer cuts a text before it merges bytes.
 _PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCHEMA = "struct<n_a: long, n_b: long, n_groups: long, groups: string, links: array<long>>"
@@ -142,10 +143,10 @@ def both_tokenizers(folder: str) -> BothTokenizers:
 
 @lru_cache(maxsize=1)
 def _digits() -> tuple[np.ndarray, np.ndarray]:
-    """Decimal digits of all ids, from the left, with room for a separator, and their number."""
-    ids = np.arange(PAIR_BASE)
-    n = np.ones(PAIR_BASE, dtype=np.int64) + sum((ids >= 10**k).astype(np.int64) for k in range(1, 7))
-    places = 10 ** np.maximum(n[:, None] - 1 - np.arange(8), 0)
+    """Decimal digits of all ids below 100,000, from the left, with room for a separator, and their number."""
+    ids = np.arange(MOST_IDS, dtype=np.int32)
+    n = 1 + sum((ids >= 10**k).astype(np.int64) for k in range(1, 5))
+    places = 10 ** np.maximum(n[:, None] - 1 - np.arange(6), 0)
     return (ids[:, None] // places % 10 + ord("0")).astype(np.uint8), n
 
 
@@ -164,13 +165,13 @@ def _write(ids_a: np.ndarray, ids_b: np.ndarray, cuts: np.ndarray, ends: np.ndar
     rows[np.arange(n), used] = after
     last = np.concatenate([[0], (to_a + to_b)])[ends]  # tokens up to each text's end
     used[last[np.diff(last, prepend=0) > 0] - 1] -= 1  # nothing behind a text's last token
-    written = rows[np.arange(8) <= used[:, None]]
+    written = rows[np.arange(6) <= used[:, None]]
     offsets = np.concatenate([[0], np.cumsum(used + 1)])[np.concatenate([[0], last])]
     return pa.Array.from_buffers(pa.large_string(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(written)])
 
 
 def align(tokenizers: BothTokenizers, texts: list[str | None]) -> pa.StructArray:
-    """Alignments of a few texts, as :func:`with_alignment` describes them."""
+    """Alignments of a few texts, as :func:`aligned` describes them."""
     spelled = list(map(tokenizers.spell, texts))
     ids_a, ids_b = (np.frombuffer(b"".join(ids), dtype="<i4") for ids in zip(*spelled))
     n_a, n_b = (np.array([len(ids) // 4 for ids in column]) for column in zip(*spelled))
@@ -183,30 +184,34 @@ def align(tokenizers: BothTokenizers, texts: list[str | None]) -> pa.StructArray
     return pa.StructArray.from_arrays(columns, ["n_a", "n_b", "n_groups", "groups", "links"])
 
 
-def with_alignment(docs: DataFrame, text: str = "text", alignment: str = "alignment", tokenizer_dir: str | None = None) -> DataFrame:
-    """Add how the byte-level and the piece tokenizer spell the whole text, as a struct.
+def aligned(docs: DataFrame, text: str = "text", alignment: str = "alignment", tokenizer_dir: str | None = None) -> DataFrame:
+    """Replace the text by how the byte-level and the piece tokenizer spell it, as a struct ``alignment``.
 
     ``n_a`` and ``n_b`` count the ids of either, and ``n_groups`` the groups. ``groups`` lists them in
     the text's order, as in ``5,6|7;8|9,10``: the byte-level ids, then the piece ids that spell the
     same bytes. ``links`` holds the two last ids of each group, which end together, as a * PAIR_BASE + b.
     Both tokenizers read a space before the text. Null and empty texts, and texts that a tokenizer
-    doesn't give back byte by byte, have no ids. A column already named ``alignment`` is replaced.
+    doesn't give back byte by byte, have no ids. Other columns stay, but for one already named ``alignment``.
 
     ``tokenizer_dir`` holds both vocabularies on every executor (default: TOKENIZER_DIR there).
     """
     ship_package(docs.sparkSession)
+    docs = docs.drop(*({alignment} - {text}))
+    kept = [name for name in docs.columns if name != text]
 
-    def aligned(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = both_tokenizers(tokenizer_dir or os.environ["TOKENIZER_DIR"])
-        for column in columns:
-            parts = []
-            for first in range(0, len(column), TEXTS_TO_LEARN):
-                texts = column.slice(first, TEXTS_TO_LEARN).to_pylist()
-                tokenizers.learn([text for text in texts if text])
-                parts += [align(tokenizers, texts[at : at + TEXTS_TO_ALIGN]) for at in range(0, len(texts), TEXTS_TO_ALIGN)]
-            yield pa.concat_arrays(parts)
-
-    return docs.withColumn(alignment, F.arrow_udf(aligned, SCHEMA).asNondeterministic()(text))
+        for batch in batches:
+            for first in range(0, batch.num_rows, TEXTS_TO_LEARN):
+                some = batch.slice(first, TEXTS_TO_LEARN)
+                texts = some.column(text).to_pylist()
+                tokenizers.learn([value for value in texts if value])
+                for at in range(0, len(texts), TEXTS_TO_ALIGN):  # what is written is larger than the texts
+                    columns = some.slice(at, TEXTS_TO_ALIGN).select(kept).columns
+                    yield pa.RecordBatch.from_arrays([*columns, align(tokenizers, texts[at : at + TEXTS_TO_ALIGN])], [*kept, alignment])
+
+    types = [f"`{field.name}` {field.dataType.simpleString()}" for field in docs.schema if field.name != text]
+    return docs.mapInArrow(in_batches, ", ".join([*types, f"`{alignment}` {SCHEMA}"]))
 
 
 def link_counts(linked: DataFrame, links: str = "links") -> DataFrame:

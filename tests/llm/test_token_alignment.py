@@ -66,11 +66,11 @@ def test_alignment_equals_a_plain_walk(spark, tmp_path):
 
 def test_links_are_the_last_ids_of_each_group(spark):
     docs = spark.createDataFrame([("unbelievable things",)], "text string")
-    found = token_alignment.with_alignment(docs).first().alignment
+    found = token_alignment.aligned(docs).first().alignment
     groups = [[side.split(",") for side in group.split("|")] for group in found.groups.split(";")]
     assert found.links == [int(a[-1]) * PAIR_BASE + int(b[-1]) for a, b in groups]
 
 
 def test_alignment_of_an_empty_table(spark):
-    empty = token_alignment.with_alignment(spark.createDataFrame([], "text string")).select("alignment.links")
+    empty = token_alignment.aligned(spark.createDataFrame([], "text string")).select("alignment.links")
     assert token_alignment.with_link_support(empty, token_alignment.link_counts(empty)).count() == 0
