@@ -11,9 +11,9 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from courtcast.plans import bracket, ingest, models, profiles, reports, sequences, streams, training
+from courtcast.plans import bracket, forecasts, ingest, models, profiles, reports, sequences, streams, training
 
-JOB_MODULES = [profiles, training, bracket, sequences, models, ingest, streams, reports]
+JOB_MODULES = [profiles, training, bracket, sequences, models, forecasts, ingest, streams, reports]
 
 
 def jobs() -> dict[str, Callable]:

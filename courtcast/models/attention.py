@@ -145,10 +145,11 @@ def flat_tensor(tensor: Column, fill: float = 0.0) -> Column:
     return F.flatten(F.transform(tensor, lambda s: F.transform(s, lambda v: F.coalesce(v, F.lit(fill)))))
 
 
-def score_by_league(tensors: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:
+def score_by_league(tensors: DataFrame, weights: DataFrame, keys: list[str], batch_rows: int = 4096) -> DataFrame:
     """``keys`` and ``p``, each row scored with its league's network; null for leagues without one.
 
-    ``tensors`` has ``league_id``, and ``weights`` is the ``network_weights`` table.
+    ``tensors`` has ``league_id``, and ``weights`` is the ``network_weights`` table. A league's rows are
+    scored in batches of about ``batch_rows``, each of which gets the weights once, so no task holds a league.
     """
     fwd, shapes, columns, shape = _make_forward(), WEIGHT_SHAPES, WEIGHT_COLUMNS, (STEPS, CHANNELS)
 
@@ -160,7 +161,13 @@ def score_by_league(tensors: DataFrame, weights: DataFrame, keys: list[str]) ->
             p = pa.array(fwd(x.reshape(-1, *shape), w), pa.float64())
         return rows.select(keys).append_column("p", p)
 
-    flat = tensors.select("league_id", *keys, flat_tensor(F.col("tensor")).alias("flat"))
-    networks = weights.select(F.col("LeagueID").alias("league_id"), *WEIGHT_COLUMNS.values())
+    sizes = tensors.groupBy(F.col("league_id").alias("_league")).agg(F.ceil(F.count(F.lit(1)) / batch_rows).alias("_batches"))
+    batch = F.pmod(F.xxhash64(*keys), F.col("_batches")).alias("_batch")
+    flat = tensors.join(sizes, tensors["league_id"].eqNullSafe(sizes["_league"])).select(
+        *dict.fromkeys(["league_id", *keys]), flat_tensor(F.col("tensor")).alias("flat"), batch
+    )
+    networks = weights.join(sizes, F.col("LeagueID") == F.col("_league")).select(
+        "_league", F.explode(F.sequence(F.lit(0), F.col("_batches") - 1)).alias("_of"), *WEIGHT_COLUMNS.values()
+    )
     schema = T.StructType([*flat.select(*keys).schema.fields, T.StructField("p", T.DoubleType())])
-    return flat.groupBy("league_id").cogroup(networks.groupBy("league_id")).applyInArrow(scored, schema)
+    return flat.groupBy("league_id", "_batch").cogroup(networks.groupBy("_league", "_of")).applyInArrow(scored, schema)

@@ -76,60 +76,96 @@ def pair_feature_differences(
     )
 
 
-def advancement_odds(field: DataFrame, probabilities: DataFrame, bracket_cols: list[str]) -> DataFrame:
-    """Exact probability that each field team wins through each round.
-
-    ``probabilities`` holds P(slot_a beats slot_b) as ``p_a`` for each pair
-    with ``slot_a < slot_b``. With w(i, j) = p_a(i, j) for i < j and
-    1 - p_a(j, i) otherwise, reach(0, i) = 1 and
-
-        reach(r, i) = reach(r-1, i) * sum_j reach(r-1, j) * w(i, j)
-
-    over the slots j that i can meet in round r.
+def knockout(places: np.ndarray, wins: np.ndarray) -> list[np.ndarray]:
+    """Each team's odds to take its place, then to win through round 1, 2 and so on.
 
-    A bracket is self-contained and no larger than its own pairs, so field and
-    probabilities are shuffled once, by bracket, and all its rounds are played
-    there, as many as its size gives. A field whose size is not a power of two
-    fails the job.
+    ``wins[i, j]`` is the chance that team i beats team j. Neighbouring places meet and winners keep the
+    order. Two teams that share a place first play for it. An empty place, a number of places that isn't
+    a power of two, and a matchup without a probability are errors.
     """
+    size = int(places.max()) + 1
+    teams_at = np.bincount(places, minlength=size)
+    if not teams_at.all():
+        raise ValueError(f"place {int(np.argmin(teams_at))} of the bracket is empty")
+    if size & (size - 1):
+        raise ValueError(f"bracket size is not a power of two: {size}")
+    if teams_at.max() > 2:
+        raise ValueError(f"more than two teams share place {int(np.argmax(teams_at))} of the bracket")
+    unknown = np.argwhere(np.isnan(wins) & ~np.eye(len(places), dtype=bool))
+    if len(unknown):
+        raise ValueError(f"no probability for the matchup of places {places[unknown[0]].tolist()}")
+    wins = np.where(np.eye(len(places), dtype=bool), 0.0, wins)
+    shares = (places[:, None] == places[None, :]) & ~np.eye(len(places), dtype=bool)
+    reach = np.where(shares.any(axis=1), np.where(shares, wins, 0.0).sum(axis=1), 1.0)
+    rounds = [reach]
+    for r in range(1, size.bit_length()):
+        half = places >> (r - 1)
+        meets = half[:, None] ^ 1 == half[None, :]
+        reach = reach * (np.where(meets, wins, 0.0) @ reach)
+        rounds.append(reach)
+    return rounds
+
+
+def _odds(field: DataFrame, probabilities: DataFrame, bracket_cols: list[str], places: str, first_round: int) -> DataFrame:
+    """Play every bracket in one place: it is no larger than its own pairs, which are shuffled once."""
     keys = [f"{name} {field.schema[name].dataType.simpleString()}" for name in bracket_cols]
     team = field.schema["team_id"].dataType.simpleString()
 
     def play(teams: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+        if teams.empty:
+            raise ValueError("there are matchups for a bracket without teams")
         teams = teams.sort_values("slot")
-        size = len(teams)
-        if size & (size - 1):
-            raise ValueError(f"bracket size is not a power of two: {size}")
-        wins = np.zeros((size, size))
-        a, b, p = pairs["slot_a"].to_numpy(), pairs["slot_b"].to_numpy(), pairs["p_a"].to_numpy(dtype=float)
+        index = pd.Series(range(len(teams)), index=teams["slot"])
+        wins = np.full((len(teams), len(teams)), np.nan)
+        a, b, p = index[pairs["slot_a"]].to_numpy(), index[pairs["slot_b"]].to_numpy(), pairs["p_a"].to_numpy(dtype=float)
         wins[a, b], wins[b, a] = p, 1 - p
-        slots = np.arange(size)
-        reach, rounds = np.ones(size), []
-        for r in range(1, size.bit_length()):
-            half = slots >> (r - 1)
-            meets = half[:, None] ^ 1 == half[None, :]
-            reach = reach * (np.where(meets, wins, 0.0) @ reach)
-            rounds.append(teams.assign(round=r, size=size, p=reach))
-        return pd.concat(rounds) if rounds else teams.head(0).assign(round=0, size=size, p=0.0)
-
-    slots = field.select(*bracket_cols, F.col("slot").cast("int").alias("slot"), "team_id")
+        at = teams["place"].to_numpy()
+        rounds = [teams.assign(round=r, size=at.max() + 1, p=p) for r, p in enumerate(knockout(at, wins)) if r >= first_round]
+        return pd.concat(rounds) if rounds else teams.head(0).assign(round=0, size=0, p=0.0)
+
+    slots = field.select(*bracket_cols, F.col("slot").cast("int").alias("slot"), F.col(places).cast("int").alias("place"), "team_id")
     same = [f"_{name}" for name in bracket_cols]  # names of their own, as both inputs may come from one field
     matchups = probabilities.select(*[F.col(c).alias(n) for c, n in zip(bracket_cols, same)], "slot_a", "slot_b", "p_a")
-    played = (
-        slots.groupBy(*bracket_cols)
-        .cogroup(matchups.groupBy(*same))
-        .applyInPandas(play, ", ".join([*keys, "slot int", f"team_id {team}", "round int", "size int", "p double"]))
-    )
+    columns = [*keys, "slot int", "place int", f"team_id {team}", "round int", "size int", "p double"]
+    played = slots.groupBy(*bracket_cols).cogroup(matchups.groupBy(*same)).applyInPandas(play, ", ".join(columns))
     return played.select(
         *bracket_cols,
         "round",
         round_label(teams_left(F.col("size"), F.col("round"))).alias("round_label"),
         "slot",
+        "place",
         "team_id",
         "p",
     )
 
 
+def advancement_odds(field: DataFrame, probabilities: DataFrame, bracket_cols: list[str]) -> DataFrame:
+    """Exact probability that each field team wins through each round.
+
+    ``probabilities`` holds P(slot_a beats slot_b) as ``p_a`` for each pair
+    with ``slot_a < slot_b``. With w(i, j) = p_a(i, j) for i < j and
+    1 - p_a(j, i) otherwise, reach(0, i) = 1 and
+
+        reach(r, i) = reach(r-1, i) * sum_j reach(r-1, j) * w(i, j)
+
+    over the slots j that i can meet in round r.
+
+    A bracket is self-contained and no larger than its own pairs, so field and
+    probabilities are shuffled once, by bracket, and all its rounds are played
+    there, as many as its size gives. A field whose size is not a power of two
+    fails the job, and so does a pair without a probability.
+    """
+    return _odds(field, probabilities, bracket_cols, "slot", 1).drop("place")
+
+
+def draw_odds(draw: DataFrame, probabilities: DataFrame, bracket_cols: list[str]) -> DataFrame:
+    """The same for a draw in which two teams may share a ``place`` and first play for it.
+
+    Round 0 holds the odds to take the place: 1 without a rival. See :func:`knockout` for what fails the job.
+    """
+    return _odds(draw, probabilities, bracket_cols, "place", 0)
+
+
 def team_names(field: DataFrame, teams: DataFrame) -> DataFrame:
     """Display name per field row: the stored name, or the id as text."""
     names = teams.select(F.col("TeamID").alias("team_id"), F.col("TeamName").alias("_name"))

@@ -24,9 +24,11 @@ def field_pairs(tables: Tables) -> DataFrame:
     return bracket_ops.bracket_pairs(seed_ops.tournament_field(tables.seeds), BRACKET)
 
 
-def field_pair_differences(tables: Tables, profiles: DataFrame | None = None) -> DataFrame:
+def field_pair_differences(
+    tables: Tables, profiles: DataFrame | None = None, pairs: DataFrame | None = None
+) -> DataFrame:
     profiles = profiles if profiles is not None else build_profiles(tables)
-    return bracket_ops.pair_feature_differences(field_pairs(tables), profiles, BRACKET)
+    return bracket_ops.pair_feature_differences(pairs if pairs is not None else field_pairs(tables), profiles, BRACKET)
 
 
 def standin_probabilities(differences: DataFrame) -> DataFrame:

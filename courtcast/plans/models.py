@@ -5,6 +5,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    LogisticRegressionModel,
+    MultilayerPerceptronClassificationModel,
+    RandomForestClassificationModel,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +34,7 @@ ROW_KEYS = ["game_id", "season", "team_a", "team_b", "target"]
 PAIR_KEYS = [*BRACKET, "slot_a", "slot_b", "team_a", "team_b", "round"]
 TABULAR_MODELS = ["logistic_regression", "random_forest", "boosted_trees"]
 SEQUENCE_MODEL = "sequence_network"
+MODEL_NAMES = [*TABULAR_MODELS, SEQUENCE_MODEL]
 
 
 @dataclass
@@ -38,10 +45,10 @@ class TabularData:
     profiles: DataFrame
 
 
-def tabular_data(tables: Tables, parts: ProfileParts | None = None) -> TabularData:
+def tabular_data(tables: Tables, parts: ProfileParts | None = None, medians: DataFrame | None = None) -> TabularData:
     """The median-filled training table, split by game into training and validation rows."""
     profiles = parts.profiles() if parts is not None else build_profiles(tables)
-    data = tabular_set(tables, profiles)
+    data = tabular_set(tables, profiles, medians)
     flagged = materialize(data.filled.withColumn("is_val", validation_flag(F.col("game_id"))))
     return TabularData(
         flagged.where(~F.col("is_val")).drop("is_val"),
@@ -58,8 +65,8 @@ class SequenceData:
     val: DataFrame
 
 
-def sequence_data(tables: Tables, parts: ProfileParts | None = None) -> SequenceData:
-    seqs = sequence_set(tables, parts)
+def sequence_data(tables: Tables, parts: ProfileParts | None = None, scaler: DataFrame | None = None) -> SequenceData:
+    seqs = sequence_set(tables, parts, scaler)
     flagged = materialize(training_tensors(seqs).withColumn("is_val", validation_flag(F.col("game_id"))))
     return SequenceData(seqs, flagged.where(~F.col("is_val")).drop("is_val"), flagged.where(F.col("is_val")).drop("is_val"))
 
@@ -89,10 +96,10 @@ class TrainedModels:
         return out
 
 
-def train_all(tables: Tables) -> TrainedModels:
+def train_all(tables: Tables, parts: ProfileParts | None = None) -> TrainedModels:
     """Prepare both training sets and fit all four models; independent steps
     are submitted from separate threads so their Spark jobs run side by side."""
-    parts = profile_parts(tables).materialized()
+    parts = parts if parts is not None else profile_parts(tables).materialized()
     tab, seq = run_concurrently(lambda: tabular_data(tables, parts), lambda: sequence_data(tables, parts))
     logistic, forest, boosted, network = run_concurrently(
         lambda: fit_logistic(tab.train),
@@ -103,13 +110,68 @@ def train_all(tables: Tables) -> TrainedModels:
     return TrainedModels(tab, seq, logistic, forest, boosted, network)
 
 
+def save_models(trained: TrainedModels, path: str) -> None:
+    """Write every model to a folder of its own, with the medians, means and scales that its input needs."""
+    path = path.rstrip("/")
+    spark = trained.tabular.medians.sparkSession
+    boosted = trained.boosted
+    medians, scaler = trained.tabular.medians, trained.logistic.scaler
+    rounds = [(boosted.rounds_trained, boosted.best_round, float(boosted.best_log_loss))]
+    fits = {
+        "logistic_regression": (trained.logistic.model, {"medians": medians, "scaler": scaler}),
+        "random_forest": (trained.forest, {"medians": medians}),
+        "boosted_trees": (
+            boosted.model,
+            {"medians": medians, "rounds": spark.createDataFrame(rounds, "rounds_trained INT, best_round INT, best_log_loss DOUBLE")},
+        ),
+        SEQUENCE_MODEL: (trained.network.model, {"medians": trained.network.medians, "scaler": trained.sequence.seqs.scaler}),
+    }
+    for name, (model, statistics) in fits.items():
+        model.write().save(f"{path}/{name}/model")
+        for statistic, table in statistics.items():
+            table.coalesce(1).write.parquet(f"{path}/{name}/{statistic}")
+
+
+def load_models(tables: Tables, path: str, parts: ProfileParts | None = None) -> TrainedModels:
+    """The models that :func:`save_models` wrote, ready to score the teams and games of ``tables``.
+
+    Nothing is fitted: all medians, means and scales come from the files.
+    """
+    path = path.rstrip("/")
+
+    def saved(name: str) -> DataFrame:
+        return tables.spark.read.parquet(f"{path}/{name}")
+
+    parts = parts if parts is not None else profile_parts(tables).materialized()
+    tab, seq = run_concurrently(
+        lambda: tabular_data(tables, parts, saved("logistic_regression/medians")),
+        lambda: sequence_data(tables, parts, saved(f"{SEQUENCE_MODEL}/scaler")),
+    )
+    boosted = GBTClassificationModel.load(f"{path}/boosted_trees/model")
+    return TrainedModels(
+        tab,
+        seq,
+        LogisticFit(saved("logistic_regression/scaler"), LogisticRegressionModel.load(f"{path}/logistic_regression/model")),
+        RandomForestClassificationModel.load(f"{path}/random_forest/model"),
+        BoostedFit(boosted, *saved("boosted_trees/rounds").first()),
+        SequenceNetFit(
+            saved(f"{SEQUENCE_MODEL}/medians"), MultilayerPerceptronClassificationModel.load(f"{path}/{SEQUENCE_MODEL}/model")
+        ),
+    )
+
+
+def trained_models(tables: Tables, models_path: str | None = None) -> TrainedModels:
+    """Models saved earlier, or new ones if no path is given."""
+    return load_models(tables, models_path) if models_path else train_all(tables)
+
+
 def tabular_matchup_probabilities(
-    tables: Tables, tab: TabularData, models: dict[str, object], season: int = TARGET_SEASON
+    tables: Tables, tab: TabularData, models: dict[str, object], season: int = TARGET_SEASON, pairs: DataFrame | None = None
 ) -> DataFrame:
-    """P(slot_a wins) per tabular model for every bracket pair of ``season``;
+    """P(slot_a wins) per tabular model for every bracket pair of ``season``, or for other ``pairs`` of it;
     nulls take the training medians, and each model sees the input it was trained on."""
-    pairs = field_pair_differences(tables, tab.profiles).where(F.col("season") == season)
-    filled = materialize(prep.fill_nulls(pairs, tab.medians, DIFF_COLUMNS))
+    differences = field_pair_differences(tables, tab.profiles, pairs).where(F.col("season") == season)
+    filled = materialize(prep.fill_nulls(differences, tab.medians, DIFF_COLUMNS))
     parts = []
     for name, model in models.items():
         if isinstance(model, LogisticFit):
@@ -124,12 +186,26 @@ def tabular_matchup_probabilities(
 
 
 def network_matchup_probabilities(
-    tables: Tables, seq: SequenceData, net: SequenceNetFit, season: int = TARGET_SEASON
+    tables: Tables, seq: SequenceData, net: SequenceNetFit, season: int = TARGET_SEASON, pairs: DataFrame | None = None
 ) -> DataFrame:
-    tensors = bracket_tensors(tables, seq.seqs, season)
+    tensors = bracket_tensors(tables, seq.seqs, season, pairs)
     return net.predict(tensors, PAIR_KEYS, out="p_a")
 
 
+def all_matchup_probabilities(
+    tables: Tables, trained: TrainedModels, season: int = TARGET_SEASON, pairs: DataFrame | None = None
+) -> DataFrame:
+    """P(slot_a wins) from each of the four models, written once, for every bracket pair or for other ``pairs``."""
+    tab_models = {
+        "logistic_regression": trained.logistic,
+        "random_forest": trained.forest,
+        "boosted_trees": trained.boosted.model,
+    }
+    tabular = tabular_matchup_probabilities(tables, trained.tabular, tab_models, season, pairs)
+    network = network_matchup_probabilities(tables, trained.sequence, trained.network, season, pairs)
+    return materialize(tabular.unionByName(network.select(F.lit(SEQUENCE_MODEL).alias("model"), *PAIR_KEYS, "p_a")))
+
+
 # --- jobs -----------------------------------------------------------------
 
 
@@ -200,16 +276,16 @@ def model_matchup_probabilities(spark: SparkSession, data_dir: str) -> DataFrame
     return tabular_matchup_probabilities(tables, tab, models)
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole job: train the four models and compare validation log loss and accuracy."""
-    trained = train_all(open_tables(spark, data_dir))
+def model_comparison(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
+    """Whole job: train the four models, or load saved ones, and compare validation log loss and accuracy."""
+    trained = trained_models(open_tables(spark, data_dir), models_path)
     metrics = metric_ops.prediction_metrics(trained.validation_predictions(), ["model"])
     return metrics.select("model", "n_rows", "log_loss", "accuracy")
 
 
-def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_calibration(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
     """Per model and probability decile: validation rows, mean prediction and observed win share."""
-    trained = train_all(open_tables(spark, data_dir))
+    trained = trained_models(open_tables(spark, data_dir), models_path)
     return metric_ops.calibration(trained.validation_predictions(), ["model"])
 
 
@@ -220,41 +296,65 @@ def forecast_odds(tables: Tables, trained: TrainedModels | None = None, season:
     key, so one odds recurrence serves all four models.
     """
     trained = trained or train_all(tables)
-    tab_models = {
-        "logistic_regression": trained.logistic,
-        "random_forest": trained.forest,
-        "boosted_trees": trained.boosted.model,
-    }
-    probs = tabular_matchup_probabilities(tables, trained.tabular, tab_models, season).unionByName(
-        network_matchup_probabilities(tables, trained.sequence, trained.network, season).select(
-            F.lit(SEQUENCE_MODEL).alias("model"), *PAIR_KEYS, "p_a"
-        )
-    )
-    probs = materialize(probs)
+    probs = all_matchup_probabilities(tables, trained, season)
     field = seed_ops.tournament_field(tables.seeds).where(F.col("season") == season)
     names = bracket_ops.team_names(field, tables.teams)
-    model_names = F.array(*[F.lit(m) for m in [*TABULAR_MODELS, SEQUENCE_MODEL]])
-    per_model_field = field.select(F.explode(model_names).alias("model"), *BRACKET, "slot", "team_id")
+    per_model_field = field.select(F.explode(F.array(*map(F.lit, MODEL_NAMES))).alias("model"), *BRACKET, "slot", "team_id")
     odds = bracket_ops.advancement_odds(per_model_field, probs, ["model", *BRACKET])
     named = odds.join(names.select(*BRACKET, "slot", "team_name"), [*BRACKET, "slot"], "left")
     return named.select("model", *BRACKET, "round", "round_label", "slot", "team_id", "team_name", "p")
 
 
-def tournament_forecast(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def tournament_forecast(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, models_path: str | None = None
+) -> DataFrame:
     """Whole job: per model and target-season bracket, every team's odds of reaching each round.
 
     The table is written partitioned by model and returned as read back.
     """
-    result = forecast_odds(open_tables(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    result = forecast_odds(tables, trained_models(tables, models_path))
     path = out_path or fresh_path(spark, "tournament_forecast")
     result.write.mode("errorifexists").partitionBy("model").parquet(path)
     back = spark.read.parquet(path)
     return back.select("model", *BRACKET, "round", "round_label", "slot", "team_id", "team_name", "p")
 
 
-def forecast_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_leaderboard(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
     """The forecast as a report: per model, bracket and round, teams ranked by odds, named, as percentages."""
-    return bracket_ops.rank_odds(forecast_odds(open_tables(spark, data_dir)), ["model", *BRACKET])
+    tables = open_tables(spark, data_dir)
+    return bracket_ops.rank_odds(forecast_odds(tables, trained_models(tables, models_path)), ["model", *BRACKET])
+
+
+def reloaded_model_scores(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
+    """Whole job: train and save the four models, load them again, and check that no probability changed.
+
+    The models go to ``models_path``, from where later jobs can load them, with the loaded models'
+    matchup probabilities beside them.
+    """
+    tables = open_tables(spark, data_dir)
+    path = (models_path or fresh_path(spark, "models")).rstrip("/")
+    parts = profile_parts(tables).materialized()
+    trained = train_all(tables, parts)
+    save_models(trained, path)
+    loaded = load_models(tables, path, parts)
+    all_matchup_probabilities(tables, loaded).write.parquet(f"{path}/matchup_probabilities")
+    validation = materialize(loaded.validation_predictions())
+    matchups = spark.read.parquet(f"{path}/matchup_probabilities")
+
+    def changed(before: DataFrame, after: DataFrame, keys: list[str], p: str) -> DataFrame:
+        both = before.select("model", *keys, F.col(p).alias("_before")).join(after, ["model", *keys], "full")
+        differs = F.coalesce(F.abs(F.col("_before") - F.col(p)) > 1e-9, F.lit(True))
+        return both.groupBy("model").agg(F.count(p).alias("n"), F.count_if(differs).alias("n_changed"))
+
+    rows = changed(trained.validation_predictions(), validation, ["game_id", "target"], "p").withColumnRenamed("n", "n_val")
+    pairs = changed(all_matchup_probabilities(tables, trained), matchups, [*BRACKET, "slot_a", "slot_b"], "p_a")
+    metrics = metric_ops.prediction_metrics(validation, ["model"]).select("model", "log_loss", "accuracy")
+    joined = rows.join(pairs.select("model", F.col("n").alias("n_matchups"), F.col("n_changed").alias("_pairs")), "model", "left").join(metrics, "model")
+    n_matchups, n_changed = F.coalesce("n_matchups", F.lit(0)), F.col("n_changed") + F.coalesce("_pairs", F.lit(0))
+    return joined.select(
+        "model", "n_val", n_matchups.alias("n_matchups"), "log_loss", "accuracy", n_changed.alias("n_changed")
+    )
 
 
 BACKTEST_SCHEMA = (

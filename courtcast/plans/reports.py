@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtcast.operators import conferences as conf_ops
 from courtcast.operators import metrics as metric_ops
 from courtcast.operators import rankings as rank_ops
+from courtcast.operators import ratings as rating_ops
 from courtcast.operators import seeds as seed_ops
 from courtcast.plans.profiles import CONFERENCE_MEMBERS_RANKED_SQL, PARSED_SEEDS_SQL
 from courtcast.sources import open_tables
@@ -18,6 +19,11 @@ def upset_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_ops.upset_rates(tables.tourney_games, seed_ops.parsed_seeds(tables.seeds))
 
 
+def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and team, how strong it was once its opponents' strength is counted."""
+    return rating_ops.opponent_adjusted_ratings(open_tables(spark, data_dir).games)
+
+
 def conference_strength_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per conference and season: membership, ranked share, strength and its change."""
     tables = open_tables(spark, data_dir)

@@ -41,13 +41,14 @@ class SequenceSet:
     scaler: DataFrame
 
 
-def sequence_set(tables: Tables, parts: ProfileParts | None = None) -> SequenceSet:
+def sequence_set(tables: Tables, parts: ProfileParts | None = None, scaler: DataFrame | None = None) -> SequenceSet:
+    """The kept rows; a ``scaler`` fitted earlier is used in place of their own."""
     parts = parts if parts is not None else profile_parts(tables)
     padded = padded_table(tables)
     dims = seq_ops.sequence_dimensions(padded, parts.strength, parts.seeds, parts.snapshot)
     pairs = seq_ops.sequence_pairs(tables.tourney_games, dims)
     raw = materialize(seq_ops.with_raw_tensor(seq_ops.with_differences(pairs)).drop("padded_a", "padded_b"))
-    return SequenceSet(parts, padded, raw, seq_ops.tensor_scaler(raw))
+    return SequenceSet(parts, padded, raw, scaler if scaler is not None else seq_ops.tensor_scaler(raw))
 
 
 def training_tensors(seqs: SequenceSet) -> DataFrame:
@@ -60,8 +61,10 @@ def team_tensors(seqs: SequenceSet, season: int = TARGET_SEASON) -> DataFrame:
     return seq_ops.scale_tensors(raw, seqs.scaler)
 
 
-def bracket_tensors(tables: Tables, seqs: SequenceSet, season: int = TARGET_SEASON) -> DataFrame:
-    pairs = field_pairs(tables).where(F.col("season") == season)
+def bracket_tensors(
+    tables: Tables, seqs: SequenceSet, season: int = TARGET_SEASON, pairs: DataFrame | None = None
+) -> DataFrame:
+    pairs = pairs if pairs is not None else field_pairs(tables).where(F.col("season") == season)
     return seq_ops.pair_tensor_differences(pairs, team_tensors(seqs, season), BRACKET)
 
 

@@ -34,12 +34,13 @@ class TabularSet:
     filled: DataFrame
 
 
-def tabular_set(tables: Tables, profiles: DataFrame | None = None) -> TabularSet:
+def tabular_set(tables: Tables, profiles: DataFrame | None = None, medians: DataFrame | None = None) -> TabularSet:
+    """The training table; ``medians`` fitted earlier are used in place of its own."""
     profiles = profiles if profiles is not None else build_profiles(tables)
     # The feature table is read by the median fit and by the fill: write it once
     # instead of rebuilding the profiles from the raw tables for each read.
     features = materialize(pair_ops.matchup_features(tables.tourney_games, profiles))
-    medians = prep.exact_medians(features, DIFF_COLUMNS)
+    medians = medians if medians is not None else prep.exact_medians(features, DIFF_COLUMNS)
     return TabularSet(features, medians, prep.fill_nulls(features, medians, DIFF_COLUMNS))
 
 

@@ -1,6 +1,7 @@
 """Readers and writers for the input relations."""
 
 from courtcast.sources.tables import (
+    PUBLISHED_FILES,
     RELATIONS,
     SCHEMAS,
     Tables,
@@ -12,6 +13,7 @@ from courtcast.sources.tables import (
 )
 
 __all__ = [
+    "PUBLISHED_FILES",
     "RELATIONS",
     "SCHEMAS",
     "Tables",

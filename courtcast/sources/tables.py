@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,45 +75,85 @@ SCHEMAS: dict[str, T.StructType] = {
 
 RELATIONS = list(SCHEMAS)
 
+# The files that such results are usually published as, with the columns that training and forecasts use.
+PUBLISHED_FILES: dict[str, tuple[str, str]] = {
+    "games": (
+        "MRegularSeasonDetailedResults.csv",
+        "Season DayNum WTeamID WScore LTeamID LScore WFGM WFGA WTO LFGM LFGA LTO",
+    ),
+    "tourney_games": ("MNCAATourneyDetailedResults.csv", "Season WTeamID LTeamID"),
+    "rankings": ("MMasseyOrdinals.csv", "Season RankingDayNum SystemName TeamID OrdinalRank"),
+    "conferences": ("MTeamConferences.csv", "Season TeamID ConfAbbrev"),
+    "seeds": ("MNCAATourneySeeds.csv", "Season LeagueID Seed TeamID"),
+    "teams": ("MTeams.csv", "TeamID TeamName"),
+}
+
 # Timestamp text with microseconds and offset, so CSV copies keep full precision.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def select_declared(df: DataFrame, relation: str) -> DataFrame:
-    """Keep the relation's declared columns, by name, cast to the declared types."""
-    schema = SCHEMAS[relation]
-    return df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+def select_declared(df: DataFrame, relation: str, columns: list[str] | None = None) -> DataFrame:
+    """Keep the relation's declared columns, or some of them, by name, cast to the declared types."""
+    fields = [f for f in SCHEMAS[relation].fields if columns is None or f.name in columns]
+    return df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in fields])
 
 
 def read_parquet(spark: SparkSession, path: str, relation: str) -> DataFrame:
     return select_declared(spark.read.parquet(path), relation)
 
 
-def read_csv(spark: SparkSession, path: str, relation: str) -> DataFrame:
+# Text that would end a line, or read as null, is written with a backslash. Every row thus stays on
+# one line, and Spark can split files of any size.
+_ESCAPES = {"\\": "\\\\", "\n": "\\n", "\r": "\\r"}
+_EMPTY = "\\e"
+
+
+def _escaped(text: Column) -> Column:
+    for plain, written in _ESCAPES.items():
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return F.when(text == "", _EMPTY).otherwise(text)
+
+
+def _unescaped(text: Column) -> Column:
+    mark = F.lit("\0")  # stands for a backslash while the others are read
+    plain = F.replace(text, F.lit("\\\\"), mark)
+    plain = F.replace(F.replace(plain, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    plain = F.replace(plain, mark, F.lit("\\"))
+    return F.when(text == _EMPTY, "").when(F.contains(text, F.lit("\\")), plain).otherwise(text)
+
+
+def read_csv(spark: SparkSession, path: str, relation: str, columns: list[str] | None = None) -> DataFrame:
     """Read header CSV files by column name.
 
     Every field is read as text and cast by name, so column order is free,
     extra columns are ignored and malformed numbers fail the job (ANSI casts).
-    Empty fields read as null; surrounding spaces are kept.
+    Empty fields read as null; surrounding spaces are kept. In text, ``\\n``, ``\\r`` and ``\\\\`` stand for
+    line breaks and a backslash, and a field of ``\\e`` for empty text, as :func:`write_csv` writes them.
     """
     raw = (
         spark.read.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("encoding", "UTF-8")
         .csv(path)
     )
-    return select_declared(raw, relation)
+    declared = select_declared(raw, relation, columns)
+    texts = {f.name for f in declared.schema if f.dataType == STR}
+    return declared.select([_unescaped(F.col(c)).alias(c) if c in texts else F.col(c) for c in declared.columns])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write header CSV files that :func:`read_csv` reads back unchanged."""
+    texts = {f.name for f in df.schema if f.dataType == STR}
     (
-        df.write.mode("errorifexists")
+        df.select([_escaped(F.col(c)).alias(c) if c in texts else F.col(c) for c in df.columns])
+        .write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("encoding", "UTF-8")
         .csv(path)
@@ -122,7 +162,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 @dataclass
 class Tables:
-    """Lazily opened relations under one folder (``<dir>/<relation>.parquet``)."""
+    """Lazily opened relations under one folder.
+
+    ``fmt`` says how they are stored: ``parquet`` (``<relation>.parquet``), ``csv`` (``<relation>``), or
+    ``published``: CSV under the names and with the columns of PUBLISHED_FILES.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -135,13 +179,16 @@ class Tables:
         return Tables(self.spark, self.data_dir, self.fmt, tuple(seasons))
 
     def path(self, relation: str) -> str:
-        suffix = ".parquet" if self.fmt == "parquet" else ""
-        return f"{self.data_dir.rstrip('/')}/{relation}{suffix}"
+        names = {"parquet": f"{relation}.parquet", "csv": relation, "published": PUBLISHED_FILES[relation][0]}
+        return f"{self.data_dir.rstrip('/')}/{names[self.fmt]}"
 
     def __getitem__(self, relation: str) -> DataFrame:
         if relation not in self._cache:
-            reader = read_parquet if self.fmt == "parquet" else read_csv
-            df = reader(self.spark, self.path(relation), relation)
+            if self.fmt == "parquet":
+                df = read_parquet(self.spark, self.path(relation), relation)
+            else:
+                columns = PUBLISHED_FILES[relation][1].split() if self.fmt == "published" else None
+                df = read_csv(self.spark, self.path(relation), relation, columns)
             if self.seasons is not None and "Season" in df.columns:
                 df = df.where(F.col("Season").isin(*self.seasons))
             self._cache[relation] = df
