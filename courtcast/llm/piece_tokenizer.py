@@ -26,7 +26,7 @@ from courtcast.llm.shipping import ship_package
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-KNOWN = 150_000  # entries of a table; a worker process holds a few such tables
+KNOWN = 100_000  # entries of a table; a worker process holds a few such tables
 BYTE_WEIGHT = 1000.0  # a byte arc is taken only where no piece fits
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
@@ -64,9 +64,6 @@ class PieceTransducer:
         self.byte_ids, self.merges = byte_ids, merges
         # The states: every beginning of a piece, and whether it is one.
         self.is_piece = {piece[:i]: False for piece in self.ids for i in range(1, len(piece))} | dict.fromkeys(self.ids, True)
-        self.spelled = [piece.encode() for piece in pieces]
-        for byte, i in byte_ids.items():
-            self.spelled[i] = bytes([byte])
         self.inner = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self._follows: dict[tuple[str, str], bool] = {}
         self._parts = Known(self._part)
@@ -198,9 +195,21 @@ class PieceTransducer:
             found = map(self._words.__getitem__, text.split(" "))
         return np.frombuffer(b"".join(found), dtype="<i4")
 
-    def decode(self, ids: np.ndarray) -> str:
-        text = b"".join(map(self.spelled.__getitem__, ids.tolist())).decode(errors="replace")
-        return text.replace(SPACE, " ").removeprefix(" ")
+
+def decode(ids: np.ndarray, spelled: list[bytes]) -> str:
+    """The text that pieces spell; ``spelled`` holds every piece's bytes."""
+    text = b"".join(map(spelled.__getitem__, ids.tolist())).decode(errors="replace")
+    return text.replace(SPACE, " ").removeprefix(" ")
+
+
+@lru_cache(maxsize=2)
+def spellings(path: str) -> list[bytes]:
+    """Every piece's bytes, which is all that decoding needs; none for control pieces."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path)
+    plain = [b"" if model.is_control(i) or model.is_unknown(i) else model.id_to_piece(i).encode() for i in range(len(model))]
+    return [bytes([int(piece[1:-1], 16)]) if model.is_byte(i) else piece for i, piece in enumerate(plain)]
 
 
 @lru_cache(maxsize=2)
@@ -235,10 +244,8 @@ def with_decoded_text(docs: DataFrame, ids: str = "ids", text: str = "decoded",
     ship_package(docs.sparkSession)
 
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = transducer(_path(tokenizer_dir))
+        spelled = spellings(_path(tokenizer_dir))
         for column in columns:
-            yield pa.array(
-                [model.decode(x.values.to_numpy()) if x.is_valid else None for x in column], pa.string()
-            )
+            yield pa.array([decode(x.values.to_numpy(), spelled) if x.is_valid else None for x in column], pa.string())
 
     return docs.withColumn(text, F.arrow_udf(decoded, "string")(ids))

@@ -24,7 +24,7 @@ _BLOCKS = {
     "form": ("form", "search login contact-form poll"),
     "share": ("div ul", "share social-links follow-us sharing"),
     "main": ("article article main div section", "article content post entry-content story main-text articleBody"),
-    "frame": ("div div section", "container wrapper row col-8 inner page grid"),
+    "frame": ("div div section main", "container wrapper row col-8 inner page grid content main-column"),
 }
 
 
@@ -146,6 +146,8 @@ class PageWriter:
         for kind in ("advert", "aside", "share", "notice"):
             if self._chance(0.12):
                 parts.insert(self._rng.randint(0, len(parts)), self._part(kind))
+        if self._chance(0.1):
+            parts.append(self._part("comments"))
         title = f"<h1>{MARK}{self._words(2, 12)}</h1>"
         title = f"<header>{title}</header>" if self._chance(0.15) else title
         return (title if self._chance(0.9) else "") + "".join(parts)

@@ -1,9 +1,10 @@
 """Finds secrets in texts: known patterns, and strings that compression can't explain.
 
-Besides fixed patterns, long strings behind a sensitive word are measured by novelty: the bytes that
-they add to the zstandard-compressed text around them, where the compressor is primed with a
-dictionary of common identifiers. Ordinary words, paths and repeated names add little; random keys
-add nearly all of their information.
+Besides fixed patterns, long strings near a sensitive word are measured by novelty: the bytes that
+they add to the zstandard-compressed text around them. The compressor is primed with a dictionary of
+common identifiers, and reads some prose in four languages first, so that it knows how often letters
+occur. Ordinary words, paths and repeated names then add little, however long; random keys add at
+least all of their information.
 """
 
 from __future__ import annotations
@@ -20,8 +21,7 @@ from pyspark.sql import functions as F
 from courtcast.llm.shipping import ship_package
 
 KINDS = ["assign", "access", "hex", "novel"]
-CONTEXT = 256  # characters on either side
-NEAR = 48  # characters between a sensitive word and a string
+CONTEXT = 256  # characters on either side, which novelty is measured against and may hold a sensitive word
 MIN_LENGTH = 16
 MIN_NOVELTY = 0.8  # added bytes per character
 
@@ -30,7 +30,14 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_SENSITIVE = re.compile(r"(?:credential|private|secret|passw|passphrase|bearer|signature|auth|token|key)", re.IGNORECASE | re.ASCII)
+_SENSITIVE_WORDS = (
+    "auth authentication authorization bearer credential key passphrase passwd password private pwd secret signature token"
+).split()
+# Words stand apart or begin a part of an identifier, as in api_key and apiKey, but not in turkey or author.
+_CAPITALIZED = "|".join(word.capitalize() for word in _SENSITIVE_WORDS)
+_SENSITIVE = re.compile(
+    rf"(?:(?<![A-Za-z])(?:{'|'.join(_SENSITIVE_WORDS)}|{_CAPITALIZED}|{'|'.join(_SENSITIVE_WORDS).upper()})|(?<=[a-z])(?:{_CAPITALIZED}))[sS]?(?![a-z])"
+)
 _STRING = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_LENGTH},}}")
 
 # Words of ordinary code and configuration, which a secret has nothing in common with.
@@ -50,6 +57,17 @@ IDENTIFIERS = (
     "customer-service staging storage subscription testing verification worker"
 )
 
+# Prose whose letters and word parts are common in long words of English, German, French and Spanish.
+PROSE = (
+    "the development of international organizations and governments requires responsible administration, because counter "
+    "revolution, incomprehensible characteristics and interdisciplinary understanding are possible consequences of "
+    "constitutional changes. Die Gesellschaft für Versicherungen, Geschwindigkeit und Schifffahrt hat ihre Verantwortung in "
+    "der Wirtschaft, und das Bundesgericht begrenzt die Rechte der Krankenversicherung durch Beiträge. Le développement "
+    "constitutionnel du gouvernement français, avec l'établissement des responsabilités et des événements particulièrement "
+    "importants. La responsabilidad de las instituciones, el funcionamiento de la administración y el conocimiento de los "
+    "trabajadores especialmente en la organización. "
+)
+
 
 class Span(NamedTuple):
     start: int
@@ -67,7 +85,7 @@ def _compressor():
 
 def novelty(text: str, start: int, end: int) -> float:
     """Compressed bytes that a string adds to the text around it, per character."""
-    around = text[max(0, start - CONTEXT) : start] + text[end : end + CONTEXT]
+    around = PROSE + text[max(0, start - CONTEXT) : start] + text[end : end + CONTEXT]
     compress = _compressor().compress
     added = len(compress((around + text[start:end]).encode(errors="replace"))) - len(compress(around.encode(errors="replace")))
     return added / (end - start)
@@ -78,7 +96,8 @@ def find_secrets(text: str) -> list[Span]:
 
     ``assign`` is a value of 12 or more characters given to a sensitive name, ``access`` a cloud access
     key id of 18 or more, ``hex`` a run of 16 or more hexadecimal digits, and ``novel`` an
-    incompressible string near a sensitive word that no other pattern covers. Every long string within reach of such a word is measured.
+    incompressible string that no other pattern covers, with a sensitive word at most CONTEXT characters
+    before or behind it. Every such string is measured.
     """
     found = []
     if ":" in text or "=" in text:
@@ -86,16 +105,14 @@ def find_secrets(text: str) -> list[Span]:
     if "AKIA" in text:
         found += [Span(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [Span(*m.span(), "hex") for m in _HEX.finditer(text)]
-    covered, measured = list(found), 0
-    for word in _SENSITIVE.finditer(text):
-        reach = word.end() + NEAR
-        at = max(word.end(), measured)
-        while (string := _STRING.search(text, at, max(at, reach) + MIN_LENGTH)) and string.start() <= reach:
-            start, end = _STRING.match(text, string.start()).span()
-            at = measured = end
-            inside = any(s.start < end and start < s.end for s in covered)
-            if not inside and novelty(text, start, end) >= MIN_NOVELTY:
-                found.append(Span(start, end, "novel"))
+    fixed = list(found)
+    for string in _STRING.finditer(text):
+        start, end = string.span()
+        if any(s.start < end and start < s.end for s in fixed):
+            continue
+        near = (max(0, start - CONTEXT), start), (end, end + CONTEXT)
+        if any(_SENSITIVE.search(text, *part) for part in near) and novelty(text, start, end) >= MIN_NOVELTY:
+            found.append(Span(start, end, "novel"))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 

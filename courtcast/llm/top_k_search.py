@@ -7,6 +7,7 @@ score: such a vector lies deeper in every list, so the lists' current values bou
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,12 +55,12 @@ class SortedLists:
         self.ids, self.vectors = ids[order], vectors[order]
         self.order = np.ascontiguousarray(np.argsort(self.vectors, axis=0, kind="stable").T)
 
-    def top(self, query: np.ndarray, k: int, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best rows, ties to the smaller id; ``without`` is left out."""
+    def top(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and scores of the ``k`` best rows, ties to the smaller id."""
         n = len(self.ids)
         used = np.flatnonzero(query)
         weights = query[used]
-        seen = self.ids == without if without is not None else np.zeros(n, dtype=bool)
+        seen = np.zeros(n, dtype=bool)
         rows, scores = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
         depth, step = 0, FIRST_DEPTH
         while not seen.all():
@@ -82,16 +83,18 @@ class SortedLists:
             if end == n or (len(rows) == k and scores[-1] > bound):
                 break
             depth, step = end, step * 2
-        return self.ids[rows], scores
+        return rows, scores
 
 
 def top_k(rows: DataFrame, queries: DataFrame, k: int = 5, scale: int = SCALE) -> DataFrame:
-    """For each query, the ``k`` rows with the highest inner product, other than the query's own id.
+    """For each query, the ``k`` rows with the highest inner product, other than the query's own row.
 
     Both inputs have ``vec_id`` and ``embedding``; see :func:`whole_vectors` for what takes part.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller vec_id, and
-    queries with fewer than ``k`` other rows get them all. Blocks of queries meet blocks of rows, so
-    no task holds more than one of each, and only ``k`` rows per query and block are shuffled.
+    queries with fewer than ``k`` other rows get them all. Equal query rows are one query, and only one
+    of them is its own row: a copy can be found. Rows that share an id but not the vector are queries of
+    their own. Blocks of queries meet blocks of rows, so no task holds more than one of each, and only
+    ``k`` + 1 rows per query and block are shuffled.
     """
     ship_package(rows.sparkSession)
 
@@ -105,17 +108,27 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 5, scale: int = SCALE) -
                 queries_[:, : pair["query_dims"]] = np.frombuffer(pair["query_vectors"], "<i8").reshape(len(query_ids), -1)
                 lists = SortedLists(ids, vectors)
                 for query_id, query in zip(query_ids, queries_):
-                    found, scores = lists.top(query, k, query_id)
-                    columns = [pa.array(np.full(len(found), query_id)), pa.array(found), pa.array(scores)]
-                    yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+                    found, scores = lists.top(query, k + 1)
+                    own = (lists.ids[found] == query_id) & (lists.vectors[found] == query).all(axis=1)
+                    digest = hashlib.blake2b(np.trim_zeros(query, "b").tobytes(), digest_size=8).digest()
+                    query_key = int.from_bytes(digest, "little", signed=True)
+                    same = [np.full(len(found), value) for value in (query_id, query_key)]
+                    columns = [pa.array(values) for values in (*same, lists.ids[found], scores, own)]
+                    yield pa.RecordBatch.from_arrays(columns, ["query_id", "_query", "vec_id", "score", "_own"])
 
     row_blocks = whole_vectors(rows, scale).mapInArrow(_packed, _PACKED)
-    query_blocks = whole_vectors(queries, scale).coalesce(1 + queries.rdd.getNumPartitions() // 50).mapInArrow(_packed, _PACKED)
+    distinct = whole_vectors(queries, scale).distinct()
+    query_blocks = distinct.coalesce(1 + queries.rdd.getNumPartitions() // 50).mapInArrow(_packed, _PACKED)
     pairs = row_blocks.crossJoin(query_blocks.toDF("query_ids", "query_dims", "query_vectors"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    of_query = Window.partitionBy("query_id", "_query")
+    best = of_query.orderBy(F.desc("score"), "vec_id", F.desc("_own"))
+    own_place = F.min(F.when(F.col("_own"), F.col("_place"))).over(of_query)
     return (
-        pairs.mapInArrow(searched, "query_id long, vec_id long, score long")
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
+        pairs.mapInArrow(searched, "query_id long, _query long, vec_id long, score long, _own boolean")
+        .withColumn("_place", F.row_number().over(best))
+        .where(F.col("_place") <= k + 1)
+        .withColumn("_own_place", F.coalesce(own_place, F.lit(k + 1)))
+        .where(F.col("_place") != F.col("_own_place"))
+        .withColumn("rank", F.col("_place") - (F.col("_place") > F.col("_own_place")).cast("int"))
         .select("query_id", "rank", "vec_id", "score")
     )

@@ -27,6 +27,22 @@ def test_top_k_equals_brute_force(spark):
     assert top_k(rows.where("false"), rows).count() == 0
 
 
+def test_top_k_with_repeated_rows(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in rng.normal(size=4).round(1)]) for i in range(60)]
+    rows += [rows[50], rows[6], rows[6], (50, [2.0, 0.0, 0.0, 1.0])]  # copies, and an id with two vectors
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(5)
+    found = top_k(table, table.where("vec_id in (6, 50)")).collect()
+    whole = [(i, tuple(math.floor(256 * float(np.float32(x))) for x in v)) for i, v in rows]
+    expected = []
+    for query in {row for row in whole if row[0] in (6, 50)}:
+        others = list(whole)
+        others.remove(query)
+        scores = sorted((-sum(a * b for a, b in zip(query[1], v)), i) for i, v in others)[:5]
+        expected += [(query[0], n, i, -s) for n, (s, i) in enumerate(scores, 1)]
+    assert sorted(map(tuple, found)) == sorted(expected) and len(found) == 15
+
+
 def test_the_longest_listed_url_decides(spark):
     listed = spark.createDataFrame(
         [("com", "/", "allow", 1), ("example.com", "/en/", "block", 1), ("www.example.com", "/en/", "allow", 1), ("bad.org", "", "block", 0)],
