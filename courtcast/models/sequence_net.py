@@ -55,7 +55,9 @@ class SequenceNetFit:
         return scored.select(*keep, vector_to_array("probability")[1].alias(out))
 
 
-def _fit(data: DataFrame, iterations: int, seed: int) -> MultilayerPerceptronClassificationModel:
+def _fit(
+    data: DataFrame, iterations: int, seed: int, start: MultilayerPerceptronClassificationModel | None = None
+) -> MultilayerPerceptronClassificationModel:
     mlp = MultilayerPerceptronClassifier(
         featuresCol="features",
         labelCol="label",
@@ -65,7 +67,7 @@ def _fit(data: DataFrame, iterations: int, seed: int) -> MultilayerPerceptronCla
         solver="l-bfgs",
         blockSize=128,
     )
-    return mlp.fit(data)
+    return (mlp if start is None else mlp.setInitialWeights(start.weights)).fit(data)
 
 
 def fit_sequence_net(
@@ -78,10 +80,9 @@ def fit_sequence_net(
     """Train the network; with ``val`` rows, stop early on validation log loss.
 
     MLlib's perceptron has no weight penalty or early stopping, so training
-    runs for a doubling number of L-BFGS iterations (4, 8, 16, ...) and keeps
-    the count with the lowest validation log loss, stopping after ``patience``
-    counts without improvement. Training is deterministic for a seed, so each
-    shorter run is the start of the longer one.
+    pauses after 4, 8, 16, ... L-BFGS iterations in all and keeps the weights
+    with the lowest validation log loss, stopping after ``patience`` pauses
+    without improvement. Each stage goes on from the last one's weights.
     """
     medians = fit_channel_medians(train)
     data = flattened(train, medians).withColumn("label", F.col("target").cast("double"))
@@ -92,8 +93,9 @@ def fit_sequence_net(
         return SequenceNetFit(medians, model)
     val_rows = flattened(val, medians).select("features", F.col("target")).cache()
     best_model, best_loss, misses, iterations = None, float("inf"), 0, 4
+    model, done = None, 0
     while iterations <= max_iter and misses < patience:
-        model = _fit(data, iterations, seed)
+        model, done = _fit(data, iterations - done, seed, model), iterations
         scored = model.transform(val_rows).select("target", vector_to_array("probability")[1].alias("p"))
         loss = scored.agg(F.avg(log_loss_term(F.col("target"), F.col("p")))).first()[0]
         if best_model is None or loss < best_loss:

@@ -7,11 +7,9 @@ size is fixed by the number of columns, never by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtcast.operators.ordering import positions
-
 APPROX_MEDIAN_ACCURACY = 10000
 
 
@@ -29,17 +27,34 @@ def exact_medians(df: DataFrame, columns: list[str], name_col: str = "feature")
     """Exact median of each column's non-null values: the middle value, or the
     mean of the two middle values for an even count; null for no values.
 
-    Values are numbered by a distributed sort, so no column is ever gathered
-    into one task or one aggregation buffer.
+    Nothing is sorted as a whole. Quantile sketches first give two values that the median surely lies
+    between, and only the distinct values between them, a small share of all, are counted and put in
+    order. ``df`` is read twice.
     """
     values = long_values(df, columns, name_col)
-    numbered = positions(values, [name_col], [F.col("value").asc()], name="_pos")
-    counts = numbered.groupBy(name_col).agg(F.max("_pos").alias("_n"))
-    # ``counts`` has one row per column, so the values stay where the sort put them.
-    middle = numbered.join(F.broadcast(counts), name_col).where(
-        (F.col("_pos") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_pos") == F.floor(F.col("_n") / 2) + 1)
+    margin = 2 / APPROX_MEDIAN_ACCURACY  # twice the sketches' error
+    near = F.percentile_approx("value", [0.5 - margin, 0.5 + margin], APPROX_MEDIAN_ACCURACY)
+    ends = values.groupBy(name_col).agg(
+        F.count("value").alias("_n"), near.alias("_near"), F.min("value").alias("_least"), F.max("value").alias("_most")
+    )
+    few = F.col("_n") <= APPROX_MEDIAN_ACCURACY  # margins are below one value then
+    low, high = (F.when(few, F.col(end)).otherwise(F.col("_near")[i]) for i, end in enumerate(("_least", "_most")))
+    ends = ends.select(name_col, "_n", low.alias("_low"), high.alias("_high"))
+    # One row per column is broadcast. Values below the range only count, so they can stand at its lower end.
+    counted = (
+        values.join(F.broadcast(ends), name_col)
+        .where(F.col("value") <= F.col("_high"))
+        .groupBy(name_col, "_n", F.greatest("value", "_low").alias("value"))
+        .agg(F.count(F.lit(1)).alias("_times"))
     )
-    medians = middle.groupBy(name_col).agg(F.avg("value").alias("median"))
+    last = F.sum("_times").over(Window.partitionBy(name_col).orderBy("value"))
+    placed = counted.withColumn("_last", last)
+
+    def holds(place: Column) -> Column:
+        return ((place <= F.col("_last")) & (place > F.col("_last") - F.col("_times"))).cast("int")
+
+    middle = holds(F.floor((F.col("_n") + 1) / 2)) + holds(F.floor(F.col("_n") / 2) + 1)
+    medians = placed.where(middle > 0).groupBy(name_col).agg((F.sum(F.col("value") * middle) / 2).alias("median"))
     return _names(df, columns, name_col).join(medians, name_col, "left").select(name_col, "median")
 
 

@@ -70,7 +70,7 @@ def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median of each of the eleven feature differences over all mirrored tournament rows."""
-    return prep.exact_medians(matchup_features(spark, data_dir), DIFF_COLUMNS)
+    return prep.exact_medians(materialize(matchup_features(spark, data_dir)), DIFF_COLUMNS)
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
