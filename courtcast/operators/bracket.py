@@ -76,34 +76,42 @@ def pair_feature_differences(
     )
 
 
-def knockout(places: np.ndarray, wins: np.ndarray) -> list[np.ndarray]:
-    """Each team's odds to take its place, then to win through round 1, 2 and so on.
-
-    ``wins[i, j]`` is the chance that team i beats team j. Neighbouring places meet and winners keep the
-    order. Two teams that share a place first play for it. An empty place, a number of places that isn't
-    a power of two, and a matchup without a probability are errors.
-    """
-    size = int(places.max()) + 1
-    teams_at = np.bincount(places, minlength=size)
-    if not teams_at.all():
-        raise ValueError(f"place {int(np.argmin(teams_at))} of the bracket is empty")
-    if size & (size - 1):
-        raise ValueError(f"bracket size is not a power of two: {size}")
-    if teams_at.max() > 2:
-        raise ValueError(f"more than two teams share place {int(np.argmax(teams_at))} of the bracket")
-    unknown = np.argwhere(np.isnan(wins) & ~np.eye(len(places), dtype=bool))
-    if len(unknown):
-        raise ValueError(f"no probability for the matchup of places {places[unknown[0]].tolist()}")
-    wins = np.where(np.eye(len(places), dtype=bool), 0.0, wins)
-    shares = (places[:, None] == places[None, :]) & ~np.eye(len(places), dtype=bool)
-    reach = np.where(shares.any(axis=1), np.where(shares, wins, 0.0).sum(axis=1), 1.0)
-    rounds = [reach]
-    for r in range(1, size.bit_length()):
-        half = places >> (r - 1)
-        meets = half[:, None] ^ 1 == half[None, :]
-        reach = reach * (np.where(meets, wins, 0.0) @ reach)
-        rounds.append(reach)
-    return rounds
+def _make_knockout():
+    """Build the function inside another one, so that Spark sends it to executors by value."""
+
+    def knockout(places: np.ndarray, wins: np.ndarray) -> list[np.ndarray]:
+        """Each team's odds to take its place, then to win through round 1, 2 and so on.
+
+        ``wins[i, j]`` is the chance that team i beats team j. Neighbouring places meet and winners keep the
+        order. Two teams that share a place first play for it. An empty place, a number of places that isn't
+        a power of two, and a matchup without a probability are errors.
+        """
+        size = int(places.max()) + 1
+        teams_at = np.bincount(places, minlength=size)
+        if not teams_at.all():
+            raise ValueError(f"place {int(np.argmin(teams_at))} of the bracket is empty")
+        if size & (size - 1):
+            raise ValueError(f"bracket size is not a power of two: {size}")
+        if teams_at.max() > 2:
+            raise ValueError(f"more than two teams share place {int(np.argmax(teams_at))} of the bracket")
+        unknown = np.argwhere(np.isnan(wins) & ~np.eye(len(places), dtype=bool))
+        if len(unknown):
+            raise ValueError(f"no probability for the matchup of places {places[unknown[0]].tolist()}")
+        wins = np.where(np.eye(len(places), dtype=bool), 0.0, wins)
+        shares = (places[:, None] == places[None, :]) & ~np.eye(len(places), dtype=bool)
+        reach = np.where(shares.any(axis=1), np.where(shares, wins, 0.0).sum(axis=1), 1.0)
+        rounds = [reach]
+        for r in range(1, size.bit_length()):
+            half = places >> (r - 1)
+            meets = half[:, None] ^ 1 == half[None, :]
+            reach = reach * (np.where(meets, wins, 0.0) @ reach)
+            rounds.append(reach)
+        return rounds
+
+    return knockout
+
+
+knockout = _make_knockout()
 
 
 def _odds(field: DataFrame, probabilities: DataFrame, bracket_cols: list[str], places: str, first_round: int) -> DataFrame:

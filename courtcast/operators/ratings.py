@@ -15,31 +15,36 @@ from courtcast.operators.components import connected_components
 from courtcast.operators.results import team_games
 
 
-def _solve(team: np.ndarray, opponent: np.ndarray, n: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Games, mean margin, schedule and rating of each team, from its games against each opponent.
+def _make_solve():
+    """Build the function inside another one, so that Spark sends it to executors by value."""
 
-    Conjugate gradients, scaled by the teams' games, need at most about as many steps as there are
-    teams; repeated averaging could swing forever instead.
-    """
-    games, total = np.bincount(team, n), np.bincount(team, margin)
-
-    def opponents(x: np.ndarray) -> np.ndarray:
-        return np.bincount(team, n * x[opponent], len(games))
-
-    x, rest = np.zeros(len(games)), total.astype(float)
-    step = rest / games
-    size = first = rest @ step
-    for _ in range(2 * len(games) + 10):
-        if size <= 1e-26 * first:
-            break
-        moved = games * step - opponents(step)
-        length = size / (step @ moved)
-        x, rest = x + length * step, rest - length * moved
-        before, size = size, rest @ (rest / games)
-        step = rest / games + size / before * step
-    x -= games @ x / games.sum()
-    schedule = opponents(x) / games
-    return games, total / games, schedule, total / games + schedule
+    def solve(team: np.ndarray, opponent: np.ndarray, n: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Games, mean margin, schedule and rating of each team, from its games against each opponent.
+
+        Conjugate gradients, scaled by the teams' games, need at most about as many steps as there are
+        teams; repeated averaging could swing forever instead.
+        """
+        games, total = np.bincount(team, n), np.bincount(team, margin)
+
+        def opponents(x: np.ndarray) -> np.ndarray:
+            return np.bincount(team, n * x[opponent], len(games))
+
+        x, rest = np.zeros(len(games)), total.astype(float)
+        step = rest / games
+        size = first = rest @ step
+        for _ in range(2 * len(games) + 10):
+            if size <= 1e-26 * first:
+                break
+            moved = games * step - opponents(step)
+            length = size / (step @ moved)
+            x, rest = x + length * step, rest - length * moved
+            before, size = size, rest @ (rest / games)
+            step = rest / games + size / before * step
+        x -= games @ x / games.sum()
+        schedule = opponents(x) / games
+        return games, total / games, schedule, total / games + schedule
+
+    return solve
 
 
 def opponent_adjusted_ratings(games: DataFrame) -> DataFrame:
@@ -56,10 +61,12 @@ def opponent_adjusted_ratings(games: DataFrame) -> DataFrame:
     # The lowest team stands for its group, and links to none.
     grouped = met.join(groups, ["season", "team_id"], "left").withColumn("linked_to", F.coalesce("linked_to", "team_id"))
 
+    solve = _make_solve()
+
     def rate(rows: pd.DataFrame) -> pd.DataFrame:
         teams, team = np.unique(rows["team_id"], return_inverse=True)
         opponent = np.searchsorted(teams, rows["opp_team_id"])
-        games, margin, schedule, rating = _solve(team, opponent, rows["n"].to_numpy(), rows["margin"].to_numpy())
+        games, margin, schedule, rating = solve(team, opponent, rows["n"].to_numpy(), rows["margin"].to_numpy())
         found = {"season": rows["season"].iloc[0], "team_id": teams, "n_games": games.astype(int), "avg_margin": margin}
         return pd.DataFrame(found | {"schedule": schedule, "rating": rating})
 
