@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from courtcast.models import attention
 from courtcast.operators import bracket as bracket_ops
 from courtcast.operators import draws as draw_ops
 from courtcast.operators import metrics as metric_ops
+from courtcast.operators import picks as pick_ops
 from courtcast.operators import seeds as seed_ops
 from courtcast.plans.bracket import BRACKET
 from courtcast.plans.models import (
@@ -54,6 +57,25 @@ def own_draw_forecast(
     return write_table(named.select(columns), out_path or fresh_path(spark, "own_draw_forecast"))
 
 
+def bracket_picks(
+    spark: SparkSession,
+    data_dir: str,
+    points: Sequence[float] | None = None,
+    out_path: str | None = None,
+    models_path: str | None = None,
+) -> DataFrame:
+    """Whole job: for each model and bracket, the sheet of winners to pick for the most expected points.
+
+    ``points`` are those for a right pick in round 1, 2 and so on, by default 1, 2, 4 and so on. The
+    table is written and returned as read back.
+    """
+    odds = own_draw_forecast(spark, data_dir, models_path=models_path)
+    sheets = pick_ops.best_sheets(odds, ["model", *BRACKET], points)
+    named = bracket_ops.team_names(sheets, open_tables(spark, data_dir).teams)
+    columns = ["model", *BRACKET, "round", "round_label", "game", "team_id", "team_name", "p", "sheet_points"]
+    return write_table(named.select(columns), out_path or fresh_path(spark, "bracket_picks"))
+
+
 def league_pairs(teams: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every two teams of a league that have a profile, the smaller id first.
 

@@ -18,12 +18,14 @@ def season_stats_stream(
     result_path: str | None = None,
     checkpoint_path: str | None = None,
     file_glob: str = "games.parquet",
+    **options: int,
 ) -> DataFrame:
     """Run the streaming job over the game reports in ``data_dir`` until all are
     processed, then return the result table as season statistics.
 
     Passing the same ``checkpoint_path`` and ``result_path`` again resumes
     from the saved progress and picks up only files that arrived since.
+    ``options`` go to :func:`~courtcast.streaming.season_stats.start_stream`.
     """
     base = fresh_path(spark, "season_stats_stream")
     query = stream_ops.start_stream(
@@ -32,6 +34,7 @@ def season_stats_stream(
         result_path or f"{base}/result",
         checkpoint_path or f"{base}/checkpoint",
         file_glob=file_glob,
+        **options,
     )
     query.awaitTermination()
     if query.exception() is not None:

@@ -8,8 +8,10 @@ rebuild.
 * :func:`start_stream` is a Structured Streaming job: a file-stream source
   with a declared schema, a stateful aggregation by (season, team) with no
   watermark (so no report is ever too late), and a ``foreachBatch`` sink that
-  writes the state of the team-seasons that a micro-batch changed; nothing is
-  ever deleted or overwritten.
+  writes the state of the team-seasons that a micro-batch changed. After every
+  ``MERGE_EVERY`` batches these changes are merged into a new base table, so
+  reading costs the same however long the job has run. Nothing is ever deleted
+  or overwritten: folders older than the latest base may be removed by hand.
   The checkpoint holds the source offsets and the aggregation state, so a
   stopped job restarts where it left off, counting no row twice; a replayed
   batch writes the same rows again.
@@ -20,7 +22,6 @@ rebuild.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from courtcast.sources.tables import SCHEMAS, select_declared
 
 
 FILES_PER_BATCH = 100
+MERGE_EVERY = 100
 STATE_KEY = ["season", "team_id"]
 
 
@@ -57,6 +59,7 @@ def start_stream(
     file_glob: str = "*.parquet",
     files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
+    merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
     """Start the streaming job; the result table at ``result_path`` holds the state sums.
 
@@ -66,12 +69,17 @@ def start_stream(
     sums = season_sums(team_games(games_stream(spark, source_dir, file_glob, files_per_batch)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The changed team-seasons go to a folder of their own; the row in the list of changes is
-        # written last, so a folder that a failure cut short is never read.
-        folder = f"changes/{batch_id}-{uuid.uuid4().hex}"
-        batch.write.parquet(f"{result_path}/{folder}")
-        done = spark.createDataFrame([(batch_id, folder)], "batch long, folder string")
-        done.coalesce(1).write.mode("append").parquet(f"{result_path}/done")
+        # Rows in the lists of folders are written last, so a folder that a failure cut short is never read.
+        era, position = divmod(batch_id, merge_every)
+        folders = [f"changes/{batch_id}-{uuid.uuid4().hex}"]
+        if era and not position:
+            folders.append(f"base/{era}-{uuid.uuid4().hex}")
+            _latest_changes(spark, result_path).write.parquet(f"{result_path}/{folders[1]}")
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(f"{result_path}/{folders[0]}")
+        done = spark.createDataFrame([(folder,) for folder in folders], "folder string")
+        done.coalesce(1).write.mode("append").parquet(f"{result_path}/done/{era}")
+        if not position:
+            spark.createDataFrame([(era,)], "era long").coalesce(1).write.mode("append").parquet(f"{result_path}/eras")
 
     writer = (
         sums.writeStream.outputMode("update")
@@ -82,19 +90,23 @@ def start_stream(
     return writer.start()
 
 
-def current_sums(spark: SparkSession, result_path: str) -> DataFrame:
-    """The state sums of every team-season after the last complete batch.
+def _latest_changes(spark: SparkSession, result_path: str) -> DataFrame:
+    """The latest state of every team-season, with the batch that it comes from.
 
-    A batch replayed after a failure leaves the same rows twice, which changes nothing.
+    Reads the last base table and the changes since. A batch replayed after a failure leaves the same
+    rows twice, which changes nothing.
     """
-    done = spark.read.parquet(f"{result_path}/done").groupBy("batch").agg(F.min("folder").alias("folder")).collect()
-    parts = [
-        spark.read.parquet(f"{result_path}/{row.folder}").withColumn("batch", F.lit(row.batch)) for row in done
-    ]
-    changes = reduce(DataFrame.unionByName, parts)
-    values = [c for c in changes.columns if c not in (*STATE_KEY, "batch")]
+    era = spark.read.parquet(f"{result_path}/eras").agg(F.max("era")).first()[0]
+    folders = [row.folder for row in spark.read.parquet(f"{result_path}/done/{era}").collect()]
+    changes = spark.read.parquet(*[f"{result_path}/{folder}" for folder in folders])
+    values = [c for c in changes.columns if c not in STATE_KEY]
     latest = changes.groupBy(*STATE_KEY).agg(F.max_by(F.struct(*values), "batch").alias("_latest"))
-    return latest.select(*STATE_KEY, "_latest.*").select([c for c in changes.columns if c != "batch"])
+    return latest.select(*STATE_KEY, "_latest.*").select(changes.columns)
+
+
+def current_sums(spark: SparkSession, result_path: str) -> DataFrame:
+    """The state sums of every team-season after the last complete batch."""
+    return _latest_changes(spark, result_path).drop("batch")
 
 
 def read_result(spark: SparkSession, result_path: str) -> DataFrame:

@@ -11,6 +11,7 @@ CASES = [
     ("upset_rates", jobs.upset_rates, jobs.UPSET_RATES_SQL, ["season", "seed_gap"]),
     ("conference_strength_history", jobs.conference_strength_history, jobs.CONFERENCE_STRENGTH_HISTORY_SQL, ["conf_abbrev", "season"]),
     ("ranking_system_accuracy", jobs.ranking_system_accuracy, jobs.RANKING_SYSTEM_ACCURACY_SQL, ["season", "system_name"]),
+    ("similar_past_teams", jobs.similar_past_teams, jobs.SIMILAR_PAST_TEAMS_SQL, ["team_id", "position"]),
 ]
 
 

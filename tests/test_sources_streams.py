@@ -5,9 +5,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from courtcast.operators.cleaning import BOX_COLUMNS, checked_games
 from courtcast.plans import ingest, streams
 from courtcast.plans.profiles import SEASON_STATS_SQL
 from courtcast.sources import RELATIONS, open_tables
+from courtcast.sources.tables import SCHEMAS
 from tests.conftest import assert_frames_match, duck, spark_rows
 
 STATS_KEY = ["season", "team_id"]
@@ -102,8 +104,50 @@ def test_stream_result_leaves_out_a_batch_cut_short(spark):
     odd, result = _odd_dir(), tempfile.mkdtemp(prefix="streamcut-", dir="/tmp") + "/result"
     streams.season_stats_stream(spark, odd, result)
     # Made up: part of a later batch, as a failure in its middle would leave it.
-    folder = spark.read.parquet(f"{result}/done").first().folder
+    folder = spark.read.parquet(f"{result}/done/0").first().folder
     spark.read.parquet(f"{result}/{folder}").limit(10).write.parquet(f"{result}/changes/9-cut")
     from courtcast.streaming.season_stats import read_result
 
     assert_frames_match(spark_rows(read_result(spark, result)), duck(odd, SEASON_STATS_SQL), STATS_KEY)
+
+
+def test_stream_merges_changes_into_a_base(spark):
+    odd, work = _odd_dir(), tempfile.mkdtemp(prefix="streammerge-", dir="/tmp")
+    spark.read.parquet(f"{odd}/games.parquet").repartition(7).write.parquet(f"{work}/in")
+    result = f"{work}/result"
+    stats = streams.season_stats_stream(spark, f"{work}/in", result, f"{work}/checkpoint", "*.parquet", files_per_batch=1, merge_every=3)
+    assert_frames_match(spark_rows(stats), duck(odd, SEASON_STATS_SQL), STATS_KEY)
+    last = [r.folder.split("/")[0] for r in spark.read.parquet(f"{result}/done/2").collect()]
+    assert sorted(last) == ["base", "changes"]  # batch 6 alone, upon all before it
+
+
+def test_clean_games_match_sql_and_stay_clean(spark, sf001, tmp_path):
+    for folder in (sf001, _odd_dir()):
+        out = str(tmp_path / os.path.basename(folder))
+        clean = ingest.clean_games(spark, folder, out)
+        assert_frames_match(spark_rows(clean), duck(folder, ingest.CLEAN_GAMES_SQL), None)
+        aside = spark.read.parquet(f"{out}/set_aside")
+        counted = clean.select("Deliveries").unionByName(aside.select("Deliveries")).agg(F.sum("Deliveries")).first()[0]
+        assert counted == open_tables(spark, folder).games.count()
+        assert aside.where("reason IS NULL").isEmpty()
+        again = checked_games(clean.drop("Deliveries"))
+        assert again.where("reason IS NOT NULL OR Deliveries != 1").isEmpty()
+        assert again.drop("Deliveries", "reason").exceptAll(clean.drop("Deliveries")).isEmpty()
+
+
+def test_impossible_games_are_set_aside(spark):
+    # Made-up reports of one game, each wrong in its own way but for the first two, which are the same.
+    box = {c: 0 for c in BOX_COLUMNS}
+    right = {"Season": 2025, "DayNum": 9, "WTeamID": 1, "WScore": 5, "LTeamID": 2, "LScore": 2, "WLoc": None, "NumOT": 0, **box}
+    rows = [
+        right,
+        {**right, **{c: None for c in box}},
+        {**right, "LScore": 5},
+        {**right, "LTeamID": 1},
+        {**right, "WFGM": 2, "WFGM3": 1, "WFTM": 1, "LFGM": 1},
+        {**right, "WFGM": 2, "WFGM3": 1, "WFTM": None, "LFGM": 1},
+    ]
+    schema = SCHEMAS["games"]
+    games = spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema)
+    found = checked_games(games).select("Deliveries", "reason").collect()
+    assert sorted((r.Deliveries, (r.reason or "")[:5]) for r in found) == [(1, ""), (1, "a tea"), (1, "the b"), (1, "the w"), (2, "")]
