@@ -16,7 +16,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """At most ``size`` labelled documents outside the held-out fold, as doc_id, text and label.
 
-    Labels other than 0 and 1, and rows without an id, are left out. Of equal texts one stays, so a
+    Labels other than 0 and 1, and rows without an id, are left out. Of equal texts the one with the smallest id stays, so a
     group of copies counts once. The ids are picked by hash from the labels alone, hence the list
     that is broadcast to the documents never exceeds ``size`` rows.
     """
@@ -27,4 +27,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
         .limit(size)
     )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(F.broadcast(picked), "doc_id").dropDuplicates(["text"])
+    one = F.min(F.struct("doc_id", "label")).alias("_one")
+    return texts.join(F.broadcast(picked), "doc_id").groupBy("text").agg(one).select("_one.*", "text")

@@ -2,13 +2,15 @@
 
 The vectors hold every word of the text. Beginnings of words that a bounded labelled sample shows to be
 typical of toxic texts are terms too. A term weighs more the more its texts differ from the rest in their
-share of toxic ones, so a few insults aren't lost among ordinary words. Each text is compared with every
-labelled example that shares a term with it. Neighbours vote by distance, and the votes are calibrated
+share of toxic ones, so a few insults aren't lost among ordinary words. The examples lie in an inverted
+index whose blocks state their highest weights, so blocks that can't hold a neighbour are passed over, and
+the neighbours found are those of an exhaustive search. Neighbours vote by distance, and the votes are calibrated
 on the examples themselves, each left out in turn.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -30,7 +32,10 @@ MIN_CHI_SQUARE = 20.0
 MIN_ODDS = 8.0
 NEIGHBOURS = 15
 BEGINNINGS = (5, 6, 8)  # bytes
-FREQUENT = 1 / 16  # share of examples from which a term's weights lie in a dense table
+FREQUENT = 1 / 32  # share of examples from which a term's weights lie in a dense table
+BLOCK_ROWS = 32
+FIRST_BLOCKS = 16  # blocks of highest bounds, which are looked into first
+ROUNDING = 1e-5  # more than sums of single-precision products are off
 BATCH_ROWS = 64
 BATCH_POSTINGS = 1 << 21
 
@@ -56,14 +61,46 @@ def text_terms(data: np.ndarray, offsets: np.ndarray, typical: np.ndarray) -> tu
     return rows[at], terms[at], np.diff(np.append(at, len(rows)))
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All places from each start to its end, with the number of the range; in parts of bounded size."""
+    sizes = ends - starts
+    before = np.cumsum(sizes) - sizes
+    part = before // BATCH_POSTINGS
+    cuts = np.searchsorted(part, np.arange(part[-1] + 2)) if len(part) else ()
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        if a < b:
+            n = sizes[a:b]
+            yield np.repeat(np.arange(a, b), n), np.repeat(starts[a:b] - before[a:b] + before[a], n) + np.arange(n.sum())
+
+
+def kth_highest(values: np.ndarray, k: int) -> np.ndarray:
+    """The k-th highest value of each row, or the least if there are fewer, as a column."""
+    at = max(values.shape[1] - k, 0)
+    return np.partition(values, at, axis=1)[:, [at]]
+
+
 class ExampleIndex:
-    """Unit vectors by term: lists of rows with their weights, and a dense table of the frequent terms."""
+    """Unit vectors by term, in blocks of rows that each have their highest weight.
+
+    The blocks of a term come in order, and so do their rows. Terms that many rows have lie in a dense table,
+    since nearly every block would hold them.
+    """
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_rows: int, n_terms: int) -> None:
-        order = np.argsort(terms, kind="stable")
-        self.rows = rows[order].astype(np.min_scalar_type(n_rows))
+        order = np.lexsort((rows, terms))
+        rows, terms = rows[order], terms[order]
+        self.n_blocks = -(-n_rows // BLOCK_ROWS)
+        self.rows = rows.astype(np.min_scalar_type(n_rows))
         self.weights = weights[order].astype(np.float32)
-        self.edges = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=n_terms))])
+        self.edges = np.searchsorted(terms, np.arange(n_terms + 1)).astype(np.int32)
+        blocks = rows // BLOCK_ROWS
+        first = np.ones(len(rows), dtype=bool)
+        first[1:] = (terms[1:] != terms[:-1]) | (blocks[1:] != blocks[:-1])
+        starts = np.flatnonzero(first)
+        self.blocks = blocks[starts].astype(np.min_scalar_type(self.n_blocks))
+        self.highest = np.maximum.reduceat(self.weights, starts)
+        self.block_edges = np.searchsorted(starts, self.edges).astype(np.int32)  # each term's blocks
+        self.starts = np.append(starts, len(rows)).astype(np.int32)  # each block's rows
         self.n_rows = n_rows
 
     @cached_property
@@ -75,32 +112,47 @@ class ExampleIndex:
     @cached_property
     def table(self) -> np.ndarray:
         frequent = np.flatnonzero(self.place >= 0)
-        table = np.zeros((len(frequent), self.n_rows), dtype=np.float32)
+        table = np.zeros((len(frequent), self.n_blocks * BLOCK_ROWS), dtype=np.float32)
         for row, term in zip(table, frequent):
             listed = slice(self.edges[term], self.edges[term + 1])
             row[self.rows[listed]] = self.weights[listed]
         return table
 
-    def cosines(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
-        """The cosine of each of ``n`` unit vectors with every row, to six digits."""
+    def nearest(
+        self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n: int, k: int, left_out: np.ndarray | None = None
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each of ``n`` unit vectors, the ``k`` rows of highest positive cosine, and the cosines to six digits.
+
+        Ties go to the smaller row. ``left_out`` marks the rows that don't count for each vector. A block's
+        bound is the sum of its highest weights, so only blocks whose bound reaches the k-th best cosine
+        found in the most promising ones are looked into. The result is that of comparing all rows.
+        """
         dense = self.place[terms] >= 0
         queries = np.zeros((n, len(self.table)), dtype=np.float32)
         queries[rows[dense], self.place[terms[dense]]] = weights[dense]
-        total = (queries @ self.table).astype(np.float64).ravel()
-        rows, terms, weights = rows[~dense], terms[~dense], weights[~dense]
-        size = self.edges[terms + 1] - self.edges[terms]
-        part = np.cumsum(size) // BATCH_POSTINGS
-        cuts = np.searchsorted(part, np.arange(part[-1] + 2)) if len(part) else ()
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            n_posts = size[a:b]
-            posts = np.repeat(self.edges[terms[a:b]] - np.cumsum(n_posts) + n_posts, n_posts) + np.arange(n_posts.sum())
-            cells = np.repeat(rows[a:b] * self.n_rows, n_posts) + self.rows[posts]
-            total += np.bincount(cells, np.repeat(weights[a:b], n_posts) * self.weights[posts], minlength=len(total))
-        return total.round(6).reshape(n, self.n_rows)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` rows of highest positive cosine with a unit vector, ties to the smaller row."""
-        return highest(self.cosines(np.zeros(len(terms), dtype=np.int64), terms, weights, 1)[0], k)
+        total = (queries @ self.table).astype(np.float64)
+        if left_out is not None:
+            total[:, : self.n_rows][left_out] = -np.inf
+        rows, terms, weights = rows[~dense], terms[~dense], weights[~dense].astype(np.float32)
+        width = total.shape[1]
+        found = list(ranges(self.block_edges[terms], self.block_edges[terms + 1]))
+        i, at = (np.concatenate([part[side] for part in found]) if found else np.zeros(0, np.int64) for side in (0, 1))
+        cells, weight, row = rows[i] * self.n_blocks + self.blocks[at], weights[i], (rows * width)[i]
+        bounds = np.bincount(cells, weight * self.highest[at], n * self.n_blocks).reshape(n, -1)
+        bounds = bounds + total.reshape(n, self.n_blocks, BLOCK_ROWS).max(axis=2)
+
+        def look_into(chosen: np.ndarray) -> None:
+            inside = np.flatnonzero(chosen.ravel()[cells])
+            blocks = at[inside]
+            for j, post in ranges(self.starts[blocks], self.starts[blocks + 1]):
+                places = inside[j]
+                total.ravel()[:] += np.bincount(row[places] + self.rows[post], weight[places] * self.weights[post], total.size)
+
+        promising = bounds >= kth_highest(bounds, FIRST_BLOCKS)
+        look_into(promising)
+        # What is known of other rows so far is no more than their cosine, so it may count too.
+        look_into((bounds >= kth_highest(total, k) - ROUNDING) & ~promising)
+        return [highest(cosines, k) for cosines in total.round(6)]
 
 
 def highest(cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +177,19 @@ class Examples:
         self.unseen = np.float32(np.log(n + 1) + 1)  # importance of words that no example has
         weights = (1 + np.log(counts, dtype=np.float32)) * self.importance[terms]
         weights /= np.sqrt(np.bincount(rows, weights**2, minlength=n)).astype(np.float32)[rows]
-        self.index = ExampleIndex(rows, terms, weights, n, len(self.vocabulary))
+        place = self._by_topic(rows, terms, weights, texts)
+        self.labels[place], self.ids[place] = labels.copy(), ids.copy()
+        self.index = ExampleIndex(place[rows], terms, weights, n, len(self.vocabulary))
+
+    def _by_topic(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """A new place for each row, next to rows with the same weightiest term, so that blocks differ in their terms."""
+        shared = np.flatnonzero(texts[terms] >= BLOCK_ROWS // 4)
+        order = shared[np.lexsort((terms[shared], weights[shared], rows[shared]))]
+        topic = np.full(len(self.labels), -1)
+        topic[rows[order]] = terms[order]  # the last, which is the weightiest, stays
+        place = np.empty(len(topic), dtype=np.int32)
+        place[np.argsort(topic, kind="stable")] = np.arange(len(topic), dtype=np.int32)
+        return place
 
     def vectors(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
         """Rows, vocabulary positions and weights of unit vectors; words that no example has count in their length."""
@@ -157,11 +221,10 @@ class ToxicityModel:
             for start in range(0, n, BATCH_ROWS):
                 size = min(BATCH_ROWS, n - start)
                 a, b = np.searchsorted(rows, [start, start + size])
-                batch = examples.index.cosines(rows[a:b] - start, terms[a:b], weights[a:b], size)
-                for i, cosines in enumerate(batch, first + start):
-                    if own_ids is not None:
-                        cosines[examples.ids == own_ids[i]] = 0
-                    near, cosine = highest(cosines, NEIGHBOURS)
+                places = slice(first + start, first + start + size)
+                own = None if own_ids is None else own_ids[places, None] == examples.ids
+                batch = examples.index.nearest(rows[a:b] - start, terms[a:b], weights[a:b], size, NEIGHBOURS, own)
+                for i, (near, cosine) in enumerate(batch, first + start):
                     nearness = 1 / (1.1 - np.minimum(cosine, 1))
                     if len(near):
                         share = (float(nearness @ examples.labels[near]) + 0.5) / (float(nearness.sum()) + 1)
@@ -226,8 +289,8 @@ def _typical_beginnings(sample: DataFrame) -> np.ndarray:
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE) -> ToxicityModel:
     """Learn from at most ``sample_size`` labelled documents.
 
-    Executors count terms and let the examples vote on each other. What reaches the driver is bounded
-    by the distinct terms of the sample's texts.
+    Executors count terms, build the index and let the examples vote on each other. What reaches the driver
+    is bounded by the distinct terms of the sample's texts.
     """
     ship_package(docs.sparkSession)
     sample = materialize(labelled_sample(docs, labels, "toxic", sample_size))
@@ -248,22 +311,29 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_size: int = SA
                     [part.column("doc_id"), part.column("label"), *lists], ["doc_id", "label", "terms", "counts"]
                 )
 
-    rows = sample.select("doc_id", "label", "text").mapInArrow(
-        examples, "doc_id long, label int, terms binary, counts binary"
-    )
-    rows = sorted(tuple(r) for r in rows.collect())
-    labels = np.array([r[1] for r in rows], dtype=np.float64)
-    model.without_neighbours = (labels.sum() + 0.01) / (len(rows) + 1)
-    if not any(r[2] for r in rows):
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(tuple(r.values()) for batch in batches for r in batch.to_pylist())
+        sizes = [len(terms) // 8 for _, _, terms, _ in rows]
+        if any(sizes):
+            found = Examples(
+                np.repeat(np.arange(len(rows), dtype=np.int32), sizes),
+                np.frombuffer(b"".join(r[2] for r in rows), dtype="<i8"),
+                np.frombuffer(b"".join(r[3] for r in rows), dtype="<u4"),
+                np.array([r[1] for r in rows], dtype=np.float64),
+                np.array([r[0] for r in rows], dtype=np.int64),
+            )
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(found)], pa.binary())], ["examples"])
+
+    toxic, n = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("label")).first()
+    model.without_neighbours = (toxic + 0.01) / (n + 1)
+    columns = "doc_id long, label int, terms binary, counts binary"
+    terms = sample.select("doc_id", "label", "text").mapInArrow(examples, columns)
+    # The sample is bounded, so one task can hold its terms. The driver gets the finished index alone.
+    index = terms.repartition(1).mapInArrow(indexed, "examples binary").first()
+    if index is None:
         return model
-    examples = Examples(
-        np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[2]) // 8 for r in rows]),
-        np.frombuffer(b"".join(r[2] for r in rows), dtype="<i8"),
-        np.frombuffer(b"".join(r[3] for r in rows), dtype="<u4"),
-        labels,
-        np.array([r[0] for r in rows], dtype=np.int64),
-    )
-    model.examples = docs.sparkSession.sparkContext.broadcast(examples)
+    model.examples = docs.sparkSession.sparkContext.broadcast(pickle.loads(index.examples))
+    del index
 
     def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
