@@ -30,10 +30,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def private_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its personal data replaced by surrogates."""
+def private_data_surrogates(spark: SparkSession, data_dir: str, key: str = SURROGATE_KEY) -> DataFrame:
+    """Every document with its personal data replaced by surrogates, which depend on the secret ``key``."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return private_data.replace_private(docs, SURROGATE_KEY)
+    return private_data.replace_private(docs, key)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
