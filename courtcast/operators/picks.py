@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+TASKS_PER_CORE = 2
+
 
 def best_sheets(odds: DataFrame, bracket_cols: list[str], points: Sequence[float] | None = None) -> DataFrame:
     """The sheet with the most expected points for every bracket, a row for each pick.
@@ -23,13 +25,15 @@ def best_sheets(odds: DataFrame, bracket_cols: list[str], points: Sequence[float
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         teams = rows.drop_duplicates("team_id").sort_values(["place", "team_id"])
         places, ids = teams["place"].to_numpy(), teams["team_id"].to_numpy()
-        chances = {r: part.set_index("team_id").loc[ids] for r, part in rows.groupby("round") if r > 0}
+        played = rows[rows["round"] > 0]
+        labels = dict(zip(played["round"], played["round_label"]))
+        chances = {r: part.set_index("team_id")["p"].loc[ids].to_numpy() for r, part in played.groupby("round")}
         best, rivals = np.zeros(len(ids)), {}
         for r in sorted(chances):
             part = places >> (r - 1)
             meets = part[:, None] ^ 1 == part[None, :]
             rivals[r] = np.where(meets, best[None, :], -np.inf).argmax(axis=1)
-            best = best + best[rivals[r]] + chances[r]["p"].to_numpy() * (2.0 ** (r - 1) if worth is None else worth[r - 1])
+            best = best + best[rivals[r]] + chances[r] * (2.0 ** (r - 1) if worth is None else worth[r - 1])
         champion, picks = int(best.argmax()), []
         open_parts = [(max(chances), champion)] if chances else []
         while open_parts:
@@ -37,13 +41,19 @@ def best_sheets(odds: DataFrame, bracket_cols: list[str], points: Sequence[float
             picks.append((r, winner))
             if r > 1:
                 open_parts += [(r - 1, winner), (r - 1, int(rivals[r][winner]))]
-        found = [chances[r].iloc[[i]].reset_index().assign(round=r, game=places[i] >> r) for r, i in picks]
-        sheet = pd.concat(found) if found else rows.head(0).assign(game=0)
-        return sheet.assign(sheet_points=best[champion])[columns]
+        picked_rounds = np.array([r for r, _ in picks], dtype=int)
+        winners = np.array([i for _, i in picks], dtype=int)
+        sheet = {name: np.repeat(rows[name].to_numpy()[:1], len(picks)) for name in bracket_cols}
+        sheet |= {"round": picked_rounds, "round_label": [labels[r] for r, _ in picks], "team_id": ids[winners]}
+        sheet |= {"p": [chances[r][i] for r, i in picks], "game": places[winners] >> picked_rounds}
+        return pd.DataFrame(sheet).assign(sheet_points=best[champion])[columns]
 
     given = [*bracket_cols, "round", "round_label", "team_id", "p"]
     types = {name: odds.schema[name].dataType.simpleString() for name in given}
     types |= {"game": "int", "sheet_points": "double"}
     columns = list(types)
-    picked = odds.select(*given, "place").groupBy(*bracket_cols).applyInPandas(fill, ", ".join(f"{n} {t}" for n, t in types.items()))
+    # Odds are few bytes for the work they give, so by size alone Spark would put all brackets into one task.
+    tasks = TASKS_PER_CORE * odds.sparkSession.sparkContext.defaultParallelism
+    spread = odds.select(*given, "place").repartition(tasks, *bracket_cols)
+    picked = spread.groupBy(*bracket_cols).applyInPandas(fill, ", ".join(f"{n} {t}" for n, t in types.items()))
     return picked.select(*bracket_cols, "round", "round_label", "game", "team_id", "p", "sheet_points")

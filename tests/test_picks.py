@@ -4,6 +4,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from courtcast.operators.picks import best_sheets
 
@@ -40,3 +41,12 @@ def test_no_valid_sheet_is_better(spark, points):
     assert sum(r.p * worth[r["round"] - 1] for r in rows) == pytest.approx(best)
     picked = {(r["round"], r.game): r.team_id for r in rows}
     assert all(r == 1 or team in (picked[r - 1, 2 * g], picked[r - 1, 2 * g + 1]) for (r, g), team in picked.items())
+
+
+def test_brackets_are_spread_over_tasks(spark):
+    """Odds are small, but filling in many sheets isn't one task's work."""
+    odds = [(bracket, *row[1:]) for bracket in range(60) for row in _odds({1: [0.7, 0.3]}, [0, 1])]
+    sheets = best_sheets(spark.createDataFrame(odds, SCHEMA), ["bracket"])
+    rows = sheets.select("*", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.bracket, r.team_id) for r in rows) == [(bracket, 10) for bracket in range(60)]
+    assert len({r.task for r in rows}) > 1
