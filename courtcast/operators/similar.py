@@ -44,21 +44,39 @@ def similar_teams(current: DataFrame, past: DataFrame, features: list[str], k: i
 
     n_features = len(features)
 
+    def closest(teams: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row pairs of each team's ``k`` nearest others and their distances, ties to the earlier row.
+
+        One matrix product gives all distances up to rounding errors; only those within ``slack`` of the
+        ``k``-th smallest are then taken exactly and put in order.
+        """
+        sizes, other_sizes = (teams**2).sum(axis=1), (others**2).sum(axis=1)
+        squares = other_sizes - 2 * teams @ others.T  # each row lacks the team's own size
+        if len(others) > k:
+            slack = 1e-8 * (1 + sizes + other_sizes.max())  # more than rounding to nine decimals can change
+            team, other = np.nonzero(squares <= (np.partition(squares, k - 1, axis=1)[:, k - 1] + slack)[:, None])
+        else:
+            team, other = (at.ravel() for at in np.indices(squares.shape))
+        exact = np.zeros(len(team))
+        for a, b in zip(teams.T, others.T):
+            exact += (a[team] - b[other]) ** 2
+        distance = np.sqrt(exact).round(9)
+        order = np.lexsort((other, distance, team))
+        team, other, distance = team[order], other[order], distance[order]
+        first = np.arange(len(team)) - np.searchsorted(team, team) < k
+        return team[first], other[first], distance[first]
+
     def nearest(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for row in part.itertuples(index=False):
                 teams, others = (np.asarray(x).reshape(-1, n_features) for x in (row.figures, row.past_figures))
-                squares = np.zeros((len(teams), len(others)))
-                for a, b in zip(teams.T, others.T):
-                    squares += (a[:, None] - b[None, :]) ** 2
-                distance = np.sqrt(squares).round(9)
-                order = np.argsort(distance, axis=1, kind="stable")[:, :k]  # a block lies in order of season and id
+                team, other, distance = closest(teams, others)  # a block lies in order of season and id
                 yield pd.DataFrame(
                     {
-                        "team_id": np.repeat(np.asarray(row.team_id), order.shape[1]),
-                        "past_season": np.asarray(row.past_season)[order].ravel(),
-                        "past_team_id": np.asarray(row.past_team_id)[order].ravel(),
-                        "distance": np.take_along_axis(distance, order, axis=1).ravel(),
+                        "team_id": np.asarray(row.team_id)[team],
+                        "past_season": np.asarray(row.past_season)[other],
+                        "past_team_id": np.asarray(row.past_team_id)[other],
+                        "distance": distance,
                     }
                 )
 
