@@ -256,13 +256,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_size: int = SA
     model.without_neighbours = (labels.sum() + 0.01) / (len(rows) + 1)
     if not any(r[2] for r in rows):
         return model
-    examples = Examples(
-        np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[2]) // 8 for r in rows]),
-        np.frombuffer(b"".join(r[2] for r in rows), dtype="<i8"),
-        np.frombuffer(b"".join(r[3] for r in rows), dtype="<u4"),
-        labels,
-        np.array([r[0] for r in rows], dtype=np.int64),
-    )
+    text_rows = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[2]) // 8 for r in rows])
+    terms = np.frombuffer(b"".join(r[2] for r in rows), dtype="<i8")
+    counts = np.frombuffer(b"".join(r[3] for r in rows), dtype="<u4")
+    ids = np.array([r[0] for r in rows], dtype=np.int64)
+    del rows  # as large as the arrays made from it
+    examples = Examples(text_rows, terms, counts, labels, ids)
+    del text_rows, terms, counts
     model.examples = docs.sparkSession.sparkContext.broadcast(examples)
 
     def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
