@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.models.boosting import Boosting
 from courtcast.operators import prep
 from courtcast.operators.profiles import DIFF_COLUMNS
 
@@ -166,41 +167,21 @@ def fit_boosted(
     depth: int = 4,
     rate: float = 0.05,
     seed: int = SEED,
-    first_try: int = 50,
 ) -> BoostedFit:
     """Boosted trees for logistic loss, keeping the round count with the lowest
     validation log loss once ``patience`` rounds pass without improvement.
 
-    MLlib has no patience rule, so the ensemble is grown in widening attempts
-    (50, 100, 200, 400, then ``max_rounds`` trees) and the rule is applied to the
-    per-round validation loss from ``evaluateEachIteration``. Trees do not
-    depend on the total round count, so the first ``best_round`` trees of the
-    ensemble are the model that this many rounds give. ``rounds_trained`` is the
-    round at which patience ran out, or ``max_rounds``.
+    Every round is trained once. Trees do not depend on the total round count,
+    so the first ``best_round`` trees are the model that this many rounds give.
+    ``rounds_trained`` is the round at which patience ran out, or ``max_rounds``.
+    Without validation rows, all rounds are trained and kept.
     """
-    train_v = _assembled(train).select("features", "label").cache()
-    val_v = _assembled(val).select("features", "label").cache()
-    if val_v.isEmpty():
-        # Without validation rows the patience rule can never stop the ensemble.
-        model = _gbt(max_rounds, depth, rate, seed).fit(train_v)
-        train_v.unpersist()
-        val_v.unpersist()
-        return BoostedFit(model, max_rounds, max_rounds, float("nan"))
-    rounds = min(first_try, max_rounds)
-    while True:
-        model = _gbt(rounds, depth, rate, seed).fit(train_v)
-        # MLlib's logistic loss is twice the usual log loss (labels in {-1, 1}).
-        losses = [loss / 2.0 for loss in model.evaluateEachIteration(val_v)]
-        stop = patience_stop(losses, patience)
-        if stop is not None or rounds >= max_rounds:
-            break
-        rounds = min(rounds * 2, max_rounds)
-    if stop is not None:
-        rounds_trained, best_round = stop
-    else:
-        rounds_trained = rounds
-        best_round = min(range(1, len(losses) + 1), key=lambda t: (losses[t - 1], t))
-    best = first_trees(model, best_round)
-    train_v.unpersist()
-    val_v.unpersist()
-    return BoostedFit(best, rounds_trained, best_round, losses[best_round - 1])
+    train, val = (_assembled(df).select("features", "label") for df in (train, val))
+    boosting = Boosting(train, val, _gbt(max_rounds, depth, rate, seed))
+    losses: list[float] = []
+    rounds = boosting.rounds()
+    while len(losses) < max_rounds and (not boosting.n_val or patience_stop(losses, patience) is None):
+        losses.append(next(rounds))
+    rounds.close()
+    best_round = losses.index(min(losses)) + 1 if boosting.n_val else len(losses)
+    return BoostedFit(first_trees(boosting.model(), best_round), len(losses), best_round, losses[best_round - 1])
