@@ -65,10 +65,15 @@ class WordIds(dict):
     def of(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
+    def forget(self) -> None:
+        """Empty both tables, which take some hundred MB when full."""
+        self.clear()
+        self._parts.clear()
+
 
 @lru_cache(maxsize=2)
 def word_ids(path: str) -> WordIds:
-    """One table for all tasks of a worker process."""
+    """One tokenizer for all tasks of a worker process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -192,14 +197,17 @@ def pack(
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done), types)], names)
 
         n = 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = known.of(text.as_py() or "") + end
-                waiting.append((doc_id, ids))
-                n += len(ids) // 4
-                if n >= TASK_TOKENS:
-                    yield from rows()
-                    waiting, n = [], 0
+        try:
+            for batch in batches:
+                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                    ids = known.of(text.as_py() or "") + end
+                    waiting.append((doc_id, ids))
+                    n += len(ids) // 4
+                    if n >= TASK_TOKENS:
+                        yield from rows()
+                        waiting, n = [], 0
+        finally:
+            known.forget()  # the process goes on to serve other steps, which need the memory
         yield from rows()
 
     return docs.select("doc_id", "text").mapInArrow(packed, SCHEMA)

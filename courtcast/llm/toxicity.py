@@ -15,6 +15,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,11 +117,16 @@ class Examples:
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, labels: np.ndarray, ids: np.ndarray) -> None:
         self.labels, self.ids, n = labels, ids, len(labels)
-        self.vocabulary, terms = np.unique(terms, return_inverse=True)
-        terms = terms.astype(np.int32)
-        texts = np.bincount(terms)
+        order = np.argsort(terms, kind="stable")
+        terms = terms[order]
+        first = np.append(True, terms[1:] != terms[:-1])
+        self.vocabulary, terms = terms[first], np.cumsum(first, dtype=np.int32) - np.int32(1)
+        rows, counts = rows[order], counts[order]
+        del order
+        starts = np.flatnonzero(first)
+        texts = np.diff(starts, append=len(terms))
         expected = texts * labels.mean()
-        surprise = np.abs(np.bincount(terms, labels[rows]) - expected) / np.sqrt(expected + 1)
+        surprise = np.abs(np.add.reduceat(labels[rows], starts) - expected) / np.sqrt(expected + 1)
         self.importance = ((np.log((n + 1) / (texts + 1)) + 1) * np.maximum(surprise, 1)).astype(np.float32)
         self.unseen = np.float32(np.log(n + 1) + 1)  # importance of words that no example has
         weights = (1 + np.log(counts, dtype=np.float32)) * self.importance[terms]
@@ -251,16 +257,21 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_size: int = SA
     rows = sample.select("doc_id", "label", "text").mapInArrow(
         examples, "doc_id long, label int, terms binary, counts binary"
     )
-    rows = sorted(tuple(r) for r in rows.collect())
-    labels = np.array([r[1] for r in rows], dtype=np.float64)
-    model.without_neighbours = (labels.sum() + 0.01) / (len(rows) + 1)
-    if not any(r[2] for r in rows):
+    found = rows.toArrow()  # a few large buffers, which the process gives back, unlike many small objects
+    found = found.take(pc.sort_indices(found, [(name, "ascending") for name in found.column_names])).combine_chunks()
+    labels = found.column("label").to_numpy().astype(np.float64)
+    model.without_neighbours = (labels.sum() + 0.01) / (len(labels) + 1)
+    n_terms = pc.binary_length(found.column("terms")).to_numpy() // 8
+    if not n_terms.any():
         return model
-    text_rows = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[2]) // 8 for r in rows])
-    terms = np.frombuffer(b"".join(r[2] for r in rows), dtype="<i8")
-    counts = np.frombuffer(b"".join(r[3] for r in rows), dtype="<u4")
-    ids = np.array([r[0] for r in rows], dtype=np.int64)
-    del rows  # as large as the arrays made from it
+    text_rows = np.repeat(np.arange(len(labels), dtype=np.min_scalar_type(len(labels))), n_terms)
+    terms, counts = (
+        np.frombuffer(found.column(name).chunk(0).buffers()[2], kind, len(text_rows))
+        for name, kind in (("terms", "<i8"), ("counts", "<u4"))
+    )
+    counts = counts.astype(np.min_scalar_type(counts.max()))  # mostly one byte instead of four
+    ids = found.column("doc_id").to_numpy()
+    del found
     examples = Examples(text_rows, terms, counts, labels, ids)
     del text_rows, terms, counts
     model.examples = docs.sparkSession.sparkContext.broadcast(examples)
